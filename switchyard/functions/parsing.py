@@ -20,8 +20,12 @@ INT_MAX = 2147483647
 INT_TEXT = r"^[ \t]*[+-]?[0-9]+[ \t]*$"
 # A calendar date written exactly as yyyy-MM-dd.
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-# A timestamp written exactly as yyyy-MM-dd HH:mm:ss, captured field by field.
-TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-5][0-9]):([0-5][0-9])$"
+# A timestamp written exactly as yyyy-MM-dd HH:mm:ss (fields at fixed positions).
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-5][0-9]:[0-5][0-9]$"
+# Start position and width of year, month, day, hour, minute and second in that text.
+TIMESTAMP_FIELDS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
+# Characters removed from both ends of free text: ASCII white space.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,14 +39,9 @@ def first_digit_run_int(c: Column | str) -> Column:
     zeros drop); ``X12-34`` gives 12. NULL when the text holds no digit or the
     number does not fit in an int.
     """
-    digits = F.regexp_extract(_col(c), r"([0-9]+)", 1)
-    # Leading zeros never cause overflow, so drop them before measuring length.
-    significant = F.regexp_replace(digits, r"^0+(?=[0-9])", "")
-    as_long = F.when(
-        (F.length(significant) > 0) & (F.length(significant) <= 10),
-        significant.try_cast("long"),
-    )
-    return F.when(as_long <= F.lit(INT_MAX), as_long.cast("int"))
+    # The run holds only ASCII digits, so an int cast can fail only by
+    # overflow (or on an empty run), and try_cast turns both into NULL.
+    return F.regexp_extract(_col(c), r"([0-9]+)", 1).try_cast("int")
 
 
 def strict_int(c: Column | str) -> Column:
@@ -50,8 +49,7 @@ def strict_int(c: Column | str) -> Column:
     digits) as an int; NULL for anything else, including ``312.0``, ``n/a``,
     empty text and values outside the int range."""
     text = _col(c)
-    stripped = F.regexp_replace(text, r"^[ \t]+|[ \t]+$", "")
-    return F.when(text.rlike(INT_TEXT), stripped.try_cast("int"))
+    return F.when(text.rlike(INT_TEXT), F.btrim(text, F.lit(" \t")).try_cast("int"))
 
 
 def strict_date(c: Column | str) -> Column:
@@ -60,19 +58,14 @@ def strict_date(c: Column | str) -> Column:
     return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def _timestamp_part(text: Column, i: int) -> Column:
-    return F.regexp_extract(text, TIMESTAMP_TEXT, i).try_cast("int")
-
-
 def strict_timestamp_ntz(c: Column | str) -> Column:
     """A valid wall-clock time written exactly as ``yyyy-MM-dd HH:mm:ss``, as a
     time-zone-free timestamp; else NULL (bad hours, days or leap days too)."""
     text = _col(c)
-    parts = [_timestamp_part(text, i) for i in range(1, 7)]
+    parts = [text.substr(start, width).try_cast("int") for start, width in TIMESTAMP_FIELDS]
     return F.when(text.rlike(TIMESTAMP_TEXT), F.try_make_timestamp_ntz(*parts))
 
 
 def trimmed_or_null(c: Column | str) -> Column:
     """Text with leading and trailing white space removed; empty becomes NULL."""
-    stripped = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-    return F.when(F.length(stripped) > 0, stripped)
+    return F.nullif(F.btrim(_col(c), F.lit(WHITE_SPACE)), F.lit(""))

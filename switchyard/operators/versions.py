@@ -36,6 +36,7 @@ def latest_version(
     arrival: Sequence[str],
     *,
     tie: str = "last",
+    eligible: Column | None = None,
 ) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``version``.
 
@@ -44,13 +45,21 @@ def latest_version(
     repeats are dropped before the shuffle on ``keys``. A key that holds a
     large share of all rows therefore shuffles one row per map task, not all
     of its copies.
+
+    ``eligible``, if given, is a boolean condition a row must meet to win;
+    keys without an eligible row are absent. Eligible rows sort first and the
+    condition is applied after ranking, so an expensive condition (such as
+    parsing every field of a line) is evaluated once per row, never a second
+    time in a filter pushed below the ranking.
     """
-    w = Window.partitionBy(*keys).orderBy(*version_order(version, arrival, tie))
-    return (
-        df.withColumn(_RANK_COL, F.row_number().over(w))
-        .where(F.col(_RANK_COL) == 1)
-        .drop(_RANK_COL)
-    )
+    order = version_order(version, arrival, tie)
+    if eligible is not None:
+        order = [F.coalesce(eligible, F.lit(False)).desc(), *order]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    ranked = df.withColumn(_RANK_COL, F.row_number().over(w)).where(F.col(_RANK_COL) == 1)
+    if eligible is not None:
+        ranked = ranked.where(eligible)
+    return ranked.drop(_RANK_COL)
 
 
 def ordered_versions(

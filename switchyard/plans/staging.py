@@ -121,9 +121,10 @@ def stage_raw(parsed: DataFrame, run_ts: datetime | None = None) -> DataFrame:
     )
 
 
-def candidates(parsed: DataFrame) -> DataFrame:
-    """Lines that pass every check: the versions that compete for the fact."""
-    return parsed.where(F.col("reject_reason").isNull()).select(
+def competing_lines(parsed: DataFrame) -> DataFrame:
+    """Every parsed line under staging names, with ``is_valid`` marking the
+    lines that pass every check (the versions that compete for the fact)."""
+    return parsed.select(
         F.col("CallRef").alias("call_ref"),
         "agent_num",
         "call_date",
@@ -135,9 +136,15 @@ def candidates(parsed: DataFrame) -> DataFrame:
         "source_system",
         "source_order",
         F.col("ExportRow").alias("export_row"),
+        F.col("reject_reason").isNull().alias("is_valid"),
     )
 
 
+def candidates(parsed: DataFrame) -> DataFrame:
+    """Lines that pass every check: the versions that compete for the fact."""
+    return competing_lines(parsed).where(F.col("is_valid")).drop("is_valid")
+
+
 def rejected_rows(parsed: DataFrame) -> DataFrame:
     """Quarantined lines: raw values unchanged plus the first failed check."""
     return parsed.where(F.col("reject_reason").isNotNull()).select(

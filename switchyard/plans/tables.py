@@ -47,7 +47,8 @@ class WarehouseTables:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return warehouse.build_fact(self.competing, self.run_ts, tie=self.tie)
+        lines = staging.competing_lines(self.parsed)
+        return warehouse.build_fact(lines, self.run_ts, tie=self.tie)
 
     @cached_property
     def org_lines(self) -> DataFrame:

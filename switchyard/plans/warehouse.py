@@ -47,14 +47,25 @@ VERSION_ARRIVAL = ("source_order", "export_row")
 LOOKUP_BROADCAST_ROWS = 1_000_000
 
 
-def winners(competing: DataFrame, *, tie: str = "last") -> DataFrame:
-    """The winning version of each call, with its rank columns kept."""
-    return latest_version(competing, ["call_ref"], "load_ts", VERSION_ARRIVAL, tie=tie)
+def winners(lines: DataFrame, *, tie: str = "last") -> DataFrame:
+    """The winning version of each call, with its rank columns kept.
+
+    ``lines`` are competing versions; when they carry an ``is_valid`` column
+    (all parsed lines), only valid lines can win.
+    """
+    eligible = F.col("is_valid") if "is_valid" in lines.columns else None
+    return latest_version(
+        lines, ["call_ref"], "load_ts", VERSION_ARRIVAL, tie=tie, eligible=eligible
+    )
 
 
-def build_fact(competing: DataFrame, run_ts: datetime | None = None, *, tie: str = "last") -> DataFrame:
-    """``fact_call_clean``: one row per call, the whole winning version."""
-    return winners(competing, tie=tie).select(
+def build_fact(lines: DataFrame, run_ts: datetime | None = None, *, tie: str = "last") -> DataFrame:
+    """``fact_call_clean``: one row per call, the whole winning version.
+
+    ``lines`` are the competing versions, or all parsed lines with an
+    ``is_valid`` marker (see :func:`winners`).
+    """
+    return winners(lines, tie=tie).select(
         "call_ref",
         "agent_num",
         "call_date",

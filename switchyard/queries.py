@@ -231,3 +231,228 @@ def check_predicate(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_length(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text values longer than their declared widths."""
     return checks.check_length(checks.warehouse_frames(_tables(spark, source_dir)))
+
+
+# Measure layer
+
+
+def _evaluate(model: DataFrame, measures: list[str], by: list[str], where=None) -> DataFrame:
+    from switchyard.plans.measures import evaluate
+
+    return evaluate(model, measures, by, where)
+
+
+_CORE = ["calls_handled", "avg_handle_time_sec", "resolution_rate", "active_agents"]
+_UNMAPPED = ["unmapped_call_count", "unmapped_agent_count", "unmapped_call_pct"]
+
+
+def measures_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Core measures and unmapped volume per call date."""
+    return _evaluate(_tables(spark, source_dir).model, _CORE + _UNMAPPED, ["call_date"])
+
+
+def measures_by_manager_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Core measures per ISO week and manager; blank managers form one group."""
+    return _evaluate(
+        _tables(spark, source_dir).model,
+        _CORE + ["unmapped_call_count"],
+        ["year_num", "iso_week", "manager_id", "manager_name"],
+    )
+
+
+def measures_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Core measures per contact reason (NULL reason is one group)."""
+    return _evaluate(_tables(spark, source_dir).fact, _CORE, ["reason"])
+
+
+def measure_rank_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Agent volume rank among teammates per ISO week."""
+    return _evaluate(
+        _tables(spark, source_dir).model,
+        ["calls_handled", "rank_within_team_by_volume"],
+        ["year_num", "iso_week", "agent_num", "manager_id"],
+    )
+
+
+def measure_rank_speed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Agent speed rank among teammates per ISO week."""
+    return _evaluate(
+        _tables(spark, source_dir).model,
+        ["avg_handle_time_sec", "rank_within_team_by_speed"],
+        ["year_num", "iso_week", "agent_num", "manager_id"],
+    )
+
+
+def measure_team_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listed managers' volume rank per ISO week."""
+    from pyspark.sql import functions as F
+
+    out = _evaluate(
+        _tables(spark, source_dir).model,
+        ["calls_handled", "team_rank_by_volume"],
+        ["year_num", "iso_week", "manager_id"],
+    )
+    return out.where(F.col("team_rank_by_volume").isNotNull()).select(
+        "year_num",
+        "iso_week",
+        "manager_id",
+        F.col("calls_handled").alias("team_calls_handled"),
+        "team_rank_by_volume",
+    )
+
+
+def measure_rolling_7day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar seven-day rolling handle time per agent for every date,
+    idle dates included."""
+    out = _evaluate(
+        _tables(spark, source_dir).fact, ["rolling_7day_avg_handle_time"], ["agent_num", "call_date"]
+    )
+    return out.withColumnRenamed("call_date", "date_key")
+
+
+def measure_rolling_7row(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean of each agent's last seven active daily means (control measure)."""
+    return _evaluate(
+        _tables(spark, source_dir).fact, ["rolling_7row_avg_handle_time"], ["agent_num", "call_date"]
+    )
+
+
+def measure_unmapped(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unmapped measures with the assignment status in the grain."""
+    return _evaluate(
+        _tables(spark, source_dir).model,
+        ["calls_handled", *_UNMAPPED],
+        ["call_date", "manager_assignment_status"],
+    )
+
+
+def team_rolling_7day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar seven-day rolling handle time per team (manager grain)."""
+    out = _evaluate(
+        _tables(spark, source_dir).model, ["rolling_7day_avg_handle_time"], ["manager_id", "call_date"]
+    )
+    return out.withColumnRenamed("call_date", "date_key")
+
+
+def measure_recon(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dedup integrity measures per call date."""
+    return _evaluate(
+        _tables(spark, source_dir).fact,
+        ["fact_row_count", "rows_in_context", "distinct_call_refs", "dedup_integrity"],
+        ["call_date"],
+    )
+
+
+def measures_by_grain(
+    spark: SparkSession,
+    source_dir: str,
+    measures: list[str] | None = None,
+    by: list[str] | None = None,
+    where=None,
+) -> DataFrame:
+    """Any measures at any grain under any slicers.
+
+    By default: weekday calls per ISO week and manager, with volume, handle
+    time, resolution, agents, unmapped volume and share, the team rank and
+    the integrity measures.
+    """
+    from pyspark.sql import functions as F
+
+    measures = measures or [
+        *_CORE,
+        "unmapped_call_count",
+        "unmapped_call_pct",
+        "team_rank_by_volume",
+        "distinct_call_refs",
+        "dedup_integrity",
+        "fact_row_count",
+    ]
+    by = by or ["year_num", "iso_week", "manager_id"]
+    where = where if where is not None else {"is_weekday": F.col("is_weekday")}
+    return _evaluate(_tables(spark, source_dir).model, measures, by, where)
+
+
+# Reconciliation between reports and measures
+
+
+def _reconcile(left: DataFrame, right: DataFrame, keys: list[str], metrics: list[str]) -> DataFrame:
+    from switchyard.operators.reconcile import reconcile
+
+    return reconcile(left, right, keys, metrics)
+
+
+def reconcile_scorecard_vs_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Agent scorecard against the measure layer per agent-day."""
+    t = _tables(spark, source_dir)
+    metrics = [*_CORE[:3], "rank_within_team_by_volume", "rank_within_team_by_speed"]
+    left = reports.agent_scorecard(t.fact, t.org_lines, t.managers)
+    right = _evaluate(t.model, metrics, ["call_date", "agent_num", "manager_id"])
+    return _reconcile(left, right, ["call_date", "agent_num"], metrics)
+
+
+def reconcile_rollup_vs_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Team rollup against the measure layer per listed manager and day."""
+    from pyspark.sql import functions as F
+
+    t = _tables(spark, source_dir)
+    metrics = ["calls_handled", "active_agents", "avg_handle_time_sec", "resolution_rate", "team_rank_by_volume"]
+    left = reports.manager_rollup(t.fact, t.org_lines, t.managers).select(
+        "call_date",
+        "manager_id",
+        F.col("team_calls_handled").alias("calls_handled"),
+        "active_agents",
+        F.col("team_avg_handle_time_sec").alias("avg_handle_time_sec"),
+        F.col("team_resolution_rate").alias("resolution_rate"),
+        F.col("team_rank_by_volume"),
+    )
+    listed = t.model.where(F.col("title").isNotNull())
+    right = _evaluate(listed, metrics, ["call_date", "manager_id"])
+    return _reconcile(left, right, ["call_date", "manager_id"], metrics)
+
+
+def reconcile_rolling_vs_measure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sparse calendar rolling mean against the dense measure on active days."""
+    t = _tables(spark, source_dir)
+    left = reports.rolling_7day(t.fact).select("agent_num", "call_date", "rolling_7day_avg_handle_time")
+    dense = _evaluate(t.fact, ["rolling_7day_avg_handle_time"], ["agent_num", "call_date"])
+    active = reports.daily_agent_stats(t.fact).select("agent_num", "call_date")
+    right = dense.join(active, ["agent_num", "call_date"], "left_semi")
+    return _reconcile(left, right, ["agent_num", "call_date"], ["rolling_7day_avg_handle_time"])
+
+
+def reconcile_unmapped_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reported unmapped share against the measure-layer share per day."""
+    from pyspark.sql import functions as F
+
+    t = _tables(spark, source_dir)
+    left = reports.unmapped_share(t.fact, t.org_lines)
+    right = _evaluate(t.model, _UNMAPPED, ["call_date"]).where(F.col("unmapped_call_count") > 0)
+    return _reconcile(left, right, ["call_date"], _UNMAPPED)
+
+
+def reconcile_totals_vs_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Grand totals against the same measures with no grain and no slicer."""
+    from pyspark.sql import functions as F
+
+    t = _tables(spark, source_dir)
+    left = reports.grand_totals(t.fact).withColumn("scope", F.lit("all"))
+    right = _evaluate(t.model, _CORE, []).withColumn("scope", F.lit("all"))
+    return _reconcile(left, right, ["scope"], _CORE)
+
+
+def reconcile_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily totals rebuilt from the agent scorecard against the measure
+    layer's daily measures (volume, handle time, resolution, agents)."""
+    from pyspark.sql import functions as F
+
+    t = _tables(spark, source_dir)
+    card = reports.agent_scorecard(t.fact, t.org_lines, t.managers)
+    calls = F.sum("calls_handled")
+    left = card.groupBy("call_date").agg(
+        calls.alias("calls_handled"),
+        (F.sum(F.col("avg_handle_time_sec") * F.col("calls_handled")) / calls).alias("avg_handle_time_sec"),
+        (F.sum(F.col("resolution_rate") * F.col("calls_handled")) / calls).alias("resolution_rate"),
+        F.count(F.lit(1)).alias("active_agents"),
+    )
+    right = _evaluate(t.model, _CORE, ["call_date"])
+    return _reconcile(left, right, ["call_date"], _CORE)
