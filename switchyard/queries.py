@@ -456,3 +456,100 @@ def reconcile_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     right = _evaluate(t.model, _CORE, ["call_date"])
     return _reconcile(left, right, ["call_date"], _CORE)
+
+
+# Runs that write
+
+
+def _run_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    from switchyard.session import run_dir
+
+    root = run_dir(spark, job)
+    return f"{root}/out", f"{root}/work"
+
+
+def nightly_etl_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nightly script load; returns the wide extract read back from CSV."""
+    from switchyard.plans import runs
+
+    out, work = _run_dirs(spark, "nightly_etl_run")
+    wide, _ = runs.nightly_etl_run(read_sources(spark, source_dir), out, work)
+    return wide
+
+
+def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The warehouse build; returns the written fact."""
+    from switchyard.plans import runs
+
+    out, work = _run_dirs(spark, "warehouse_load")
+    return runs.warehouse_load(read_sources(spark, source_dir), out, work)
+
+
+def vw_daily_agent_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published daily agent scorecard view."""
+    from switchyard.plans import views
+
+    t = _tables(spark, source_dir)
+    names = views.register_views(spark, t.fact, t.org_lines, t.managers)
+    return spark.table(names["agent"])
+
+
+def vw_manager_daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published daily team rollup view."""
+    from switchyard.plans import views
+
+    t = _tables(spark, source_dir)
+    names = views.register_views(spark, t.fact, t.org_lines, t.managers)
+    return spark.table(names["manager"])
+
+
+def daily_report_pack(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The morning reports written from one loaded fact; one row per report."""
+    from switchyard.plans import runs
+
+    out, work = _run_dirs(spark, "daily_report_pack")
+    return runs.daily_report_pack(read_sources(spark, source_dir), out, work)
+
+
+def reconciliation_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The post-load reconciliation checks; one row per check."""
+    from switchyard.plans import runs
+
+    out, work = _run_dirs(spark, "reconciliation_run")
+    return runs.reconciliation_run(read_sources(spark, source_dir), out, work)
+
+
+def incremental_nightly_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the feeds export by export (batches of equal load timestamp, in
+    increasing order) into a new fact store; returns the final fact."""
+    from pyspark.sql import functions as F
+
+    from switchyard.plans.incremental import FactStore, merge_pending
+    from switchyard.session import run_dir
+
+    root = run_dir(spark, "incremental_nightly_merge")
+    lines = read_sources(spark, source_dir).union_feeds()
+    batch_key = F.regexp_replace("LoadTimestamp", r"[^0-9A-Za-z_-]+", "_")
+    # Lay the lines out by export so each merge reads only its own batch.
+    parsed = staging.parse_lines(lines)
+    laid_out = parsed.withColumn("export_batch", batch_key)
+    laid_out.write.mode("overwrite").partitionBy("export_batch").parquet(f"{root}/exports")
+    exports = spark.read.parquet(f"{root}/exports").drop("export_batch")
+    store = FactStore(spark, f"{root}/state")
+    merge_pending(store, exports)
+    return store.fact()
+
+
+def streaming_latest_calls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the four feeds into a new fact store until all input is
+    consumed; returns the final fact."""
+    from switchyard.plans.incremental import FactStore
+    from switchyard.session import run_dir
+    from switchyard.sources.feeds import FEEDS
+    from switchyard.streaming.latest_calls import start_latest_calls
+
+    root = run_dir(spark, "streaming_latest_calls")
+    paths = {name: f"{source_dir.rstrip('/')}/{table}.parquet" for name, table, _ in FEEDS}
+    query = start_latest_calls(spark, paths, f"{root}/state")
+    query.awaitTermination()
+    return FactStore(spark, f"{root}/state").fact()
