@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 INT_MAX = 2147483647
 
 # Integer text: optional spaces or tabs around an optional sign and ASCII digits.
-INT_TEXT = r"^[ \t]*[+-]?[0-9]+[ \t]*$"
+# Patterns end with \z (end of input): $ would also accept a trailing newline.
+INT_TEXT = r"^[ \t]*[+-]?[0-9]+[ \t]*\z"
 # A calendar date written exactly as yyyy-MM-dd.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A timestamp written exactly as yyyy-MM-dd HH:mm:ss (fields at fixed positions).
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-5][0-9]:[0-5][0-9]$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-5][0-9]:[0-5][0-9]\z"
 # Start position and width of year, month, day, hour, minute and second in that text.
 TIMESTAMP_FIELDS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
 # Characters removed from both ends of free text: ASCII white space.

@@ -154,6 +154,8 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(WIDE_SCHEMA)
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
         .option("dateFormat", "yyyy-MM-dd")
         .option("enforceSchema", False)

@@ -126,6 +126,8 @@ def _read_csv(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", multiline)
         .option("mode", "PERMISSIVE")
         .csv(path)

@@ -38,13 +38,17 @@ def write_csv(df: DataFrame, path: str, *, sort_within: Sequence[str] = ()) -> N
     """Overwrite a headed CSV extract at ``path`` (one part file per task).
 
     NULL is written as an empty field, dates as ``yyyy-MM-dd`` and timestamps
-    as ``yyyy-MM-dd HH:mm:ss``. Rows are sorted inside each part so that a
-    rerun over the same input produces the same files.
+    as ``yyyy-MM-dd HH:mm:ss``; values keep their leading and trailing spaces
+    and quotes are doubled. Rows are sorted inside each part so that a rerun
+    over the same input produces the same files.
     """
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
     (
         out.write.mode("overwrite")
         .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
         .option("dateFormat", CSV_DATE_FORMAT)
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
