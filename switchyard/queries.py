@@ -522,19 +522,16 @@ def reconciliation_run(spark: SparkSession, source_dir: str) -> DataFrame:
 def incremental_nightly_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the feeds export by export (batches of equal load timestamp, in
     increasing order) into a new fact store; returns the final fact."""
-    from pyspark.sql import functions as F
-
-    from switchyard.plans.incremental import FactStore, merge_pending
+    from switchyard.plans.incremental import EXPORT_BATCH, FactStore, export_batch, merge_pending
     from switchyard.session import run_dir
 
     root = run_dir(spark, "incremental_nightly_merge")
     lines = read_sources(spark, source_dir).union_feeds()
-    batch_key = F.regexp_replace("LoadTimestamp", r"[^0-9A-Za-z_-]+", "_")
     # Lay the lines out by export so each merge reads only its own batch.
     parsed = staging.parse_lines(lines)
-    laid_out = parsed.withColumn("export_batch", batch_key)
-    laid_out.write.mode("overwrite").partitionBy("export_batch").parquet(f"{root}/exports")
-    exports = spark.read.parquet(f"{root}/exports").drop("export_batch")
+    laid_out = parsed.withColumn(EXPORT_BATCH, export_batch(parsed["LoadTimestamp"]))
+    laid_out.write.mode("overwrite").partitionBy(EXPORT_BATCH).parquet(f"{root}/exports")
+    exports = spark.read.parquet(f"{root}/exports")
     store = FactStore(spark, f"{root}/state")
     merge_pending(store, exports)
     return store.fact()
