@@ -9,6 +9,7 @@ malformed newer version lets an older valid version win.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -99,10 +100,11 @@ def parsed_lines(sources: CallSources) -> DataFrame:
     return parse_lines(sources.union_feeds())
 
 
-def stage_raw(parsed: DataFrame, run_ts: datetime | None = None) -> DataFrame:
+def stage_raw(parsed: DataFrame, run_ts: datetime | None = None, *, keep: Sequence[str] = ()) -> DataFrame:
     """Staging rows: every line passing all checks except the agent ID.
 
     Repeats and superseded versions are kept; ``agent_num`` may be NULL.
+    Columns named in ``keep`` are carried along after the staging columns.
     """
     return parsed.where(F.col("stage_failure").isNull()).select(
         F.col("CallRef").alias("call_ref"),
@@ -118,6 +120,7 @@ def stage_raw(parsed: DataFrame, run_ts: datetime | None = None) -> DataFrame:
         "source_order",
         F.col("ExportRow").alias("export_row"),
         run_time(run_ts).alias("ingested_at"),
+        *keep,
     )
 
 
@@ -145,8 +148,9 @@ def candidates(parsed: DataFrame) -> DataFrame:
     return competing_lines(parsed).where(F.col("is_valid")).drop("is_valid")
 
 
-def rejected_rows(parsed: DataFrame) -> DataFrame:
-    """Quarantined lines: raw values unchanged plus the first failed check."""
+def rejected_rows(parsed: DataFrame, *, keep: Sequence[str] = ()) -> DataFrame:
+    """Quarantined lines: raw values unchanged plus the first failed check.
+    Columns named in ``keep`` are carried along at the end."""
     return parsed.where(F.col("reject_reason").isNotNull()).select(
         "source_system",
         F.col("ExportRow").alias("export_row"),
@@ -159,6 +163,7 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
         "Resolved",
         "LoadTimestamp",
         "reject_reason",
+        *keep,
     )
 
 
