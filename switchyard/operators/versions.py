@@ -77,15 +77,28 @@ def ordered_versions(
 
     The ordering is the last-arrival rule of :func:`latest_version`, so the
     first label named is the version that wins.
+
+    Rows equal in key, version, arrival and label are counted first, with a
+    map-side partial count, and only expanded back into repeated labels in
+    the final string; a key with many copies of one line therefore
+    shuffles one row per distinct version, not every copy.
     """
+    copies = "__copies"
+    piece = "__piece"
+    distinct_versions = df.groupBy(*keys, version, *arrival, label).agg(F.count(F.lit(1)).alias(copies))
+    pieces = distinct_versions.withColumn(
+        piece,
+        F.when(
+            F.col(label).isNotNull(),
+            F.array_join(F.array_repeat(F.col(label), F.col(copies).cast("int")), separator),
+        ),
+    )
     order = ", ".join([f"`{version}` DESC", *[f"`{c}` DESC" for c in arrival]])
     return (
-        df.groupBy(*keys)
+        pieces.groupBy(*keys)
         .agg(
-            F.count(F.lit(1)).alias("version_count"),
-            F.expr(
-                f"listagg(`{label}`, '{separator}') WITHIN GROUP (ORDER BY {order})"
-            ).alias("sources_seen"),
+            F.sum(copies).alias("version_count"),
+            F.expr(f"listagg(`{piece}`, '{separator}') WITHIN GROUP (ORDER BY {order})").alias("sources_seen"),
         )
         .where(F.col("version_count") >= min_versions)
     )
