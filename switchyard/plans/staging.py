@@ -208,6 +208,37 @@ def dedup_summary(competing: DataFrame) -> DataFrame:
     )
 
 
+def late_corrections(competing: DataFrame, fact: DataFrame) -> DataFrame:
+    """Calls whose winning version was exported later than the call's first
+    valid version: when the call was first exported, when and by which feed
+    it was last corrected, how many valid versions it has, and the lag in
+    days from the first export and from the call date.
+
+    ``days_after_call`` bounds how far back a nightly merge must reach into
+    stored dates. The per-call first export is a partial aggregate on
+    ``call_ref`` and the fact is already partitioned by it, so the join adds
+    no shuffle of the fact.
+    """
+    first = competing.groupBy("call_ref").agg(
+        F.min("load_ts").alias("first_load_ts"),
+        F.count(F.lit(1)).alias("valid_versions"),
+    )
+    return (
+        fact.join(first, "call_ref")
+        .where(F.col("load_ts") > F.col("first_load_ts"))
+        .select(
+            "call_ref",
+            "call_date",
+            "winning_source",
+            "first_load_ts",
+            F.col("load_ts").alias("winning_load_ts"),
+            "valid_versions",
+            F.datediff(F.to_date("load_ts"), F.to_date("first_load_ts")).alias("lag_days"),
+            F.datediff(F.to_date("load_ts"), F.col("call_date")).alias("days_after_call"),
+        )
+    )
+
+
 def agent_id_normalization(lines: DataFrame) -> DataFrame:
     """Each distinct raw agent ID with its agent number and how many lines carry it.
 

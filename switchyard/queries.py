@@ -70,6 +70,13 @@ def version_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return ordered_versions(stage, ["call_ref"], "source_system", "load_ts", VERSION_ARRIVAL)
 
 
+def late_correction_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calls whose winning version came in a later export than their first
+    valid version, with the lag; shows how far back corrections reach."""
+    tables = _tables(spark, source_dir)
+    return staging.late_corrections(tables.competing, tables.fact)
+
+
 def agent_id_normalization(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each raw agent ID spelling with its agent number and line count."""
     return staging.agent_id_normalization(read_sources(spark, source_dir).union_feeds())

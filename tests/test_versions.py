@@ -133,3 +133,43 @@ def test_version_audit_orders_newest_first(spark):
     assert [(r["call_ref"], r["version_count"], r["sources_seen"]) for r in out] == [
         ("CL1", 3, "enterprise, north_east, north_east")
     ]
+
+
+def test_late_corrections_match_a_brute_force_scan(spark):
+    early, later = "2026-05-04 22:14:07", "2026-05-07 09:47:13"
+    feeds = {
+        "north_east": [
+            line("CL1", duration="100", load=early, row=1),
+            line("CL2", duration="100", load=early, row=2),
+            line("CL3", duration="100", load=early, row=3),
+            line("CL3", duration="100", load=early, row=3),  # an exact copy
+        ],
+        "qa_corrections": [
+            line("CL1", duration="150", load=later, row=1),
+            line("CL2", duration="bad", load=later, row=2),  # rejected, so CL2 is not late
+            line("CL4", duration="90", load=later, row=3),  # first seen late: not a correction
+        ],
+    }
+    tables = WarehouseTables(sources(spark, feeds))
+    got = [r.asDict() for r in staging.late_corrections(tables.competing, tables.fact).collect()]
+
+    valid = [r.asDict() for r in tables.competing.collect()]
+    expected = []
+    for win in tables.fact.collect():
+        versions = [v for v in valid if v["call_ref"] == win["call_ref"]]
+        first = min(v["load_ts"] for v in versions)
+        if win["load_ts"] > first:
+            expected.append(
+                {
+                    "call_ref": win["call_ref"],
+                    "call_date": win["call_date"],
+                    "winning_source": win["winning_source"],
+                    "first_load_ts": first,
+                    "winning_load_ts": win["load_ts"],
+                    "valid_versions": len(versions),
+                    "lag_days": (win["load_ts"].date() - first.date()).days,
+                    "days_after_call": (win["load_ts"].date() - win["call_date"]).days,
+                }
+            )
+    assert got == expected
+    assert [(r["call_ref"], r["lag_days"], r["days_after_call"]) for r in got] == [("CL1", 3, 3)]
