@@ -77,7 +77,13 @@ def start_latest_calls(
     store = FactStore(spark, state_dir)
 
     def merge_micro_batch(batch: DataFrame, batch_id: int) -> None:
-        store.merge(parse_lines(batch), f"stream-{batch_id:010d}", run_ts)
+        # A micro-batch is bounded by maxFilesPerTrigger; it is parsed once and
+        # kept for the staging, quarantine and upsert writes of its merge.
+        parsed = parse_lines(batch).persist()
+        try:
+            store.merge(parsed, f"stream-{batch_id:010d}", run_ts)
+        finally:
+            parsed.unpersist()
 
     writer = (
         feed_streams(spark, feed_paths, max_files_per_trigger)
