@@ -135,6 +135,33 @@ def test_version_audit_orders_newest_first(spark):
     ]
 
 
+def test_version_audit_keeps_every_copy_of_a_hot_call(spark):
+    import random
+
+    rng = random.Random(7)
+    feeds = [("north_east", 1), ("west_south", 2), ("enterprise", 3), ("qa_corrections", 4), (None, 5)]
+    rows = []
+    for ref, versions in (("CL1", 40), ("CL2", 1), ("CL3", 3)):
+        for row in range(versions):
+            name, order = rng.choice(feeds)
+            load = f"2026-05-{rng.randint(10, 12)} 22:00:00"
+            rows += [(ref, name, load, order, row)] * rng.randint(1, 30)  # exact copies
+    rng.shuffle(rows)
+    df = spark.createDataFrame(
+        rows, "call_ref string, source_system string, load_ts string, source_order int, export_row long"
+    ).repartition(4)
+    got = {
+        r["call_ref"]: (r["version_count"], r["sources_seen"])
+        for r in ordered_versions(df, ["call_ref"], "source_system", "load_ts", ["source_order", "export_row"]).collect()
+    }
+    expected = {}
+    for ref in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == ref), key=lambda r: (r[2], r[3], r[4]), reverse=True)
+        if len(mine) >= 2:
+            expected[ref] = (len(mine), ", ".join(r[1] for r in mine if r[1] is not None))
+    assert got == expected
+
+
 def test_late_corrections_match_a_brute_force_scan(spark):
     early, later = "2026-05-04 22:14:07", "2026-05-07 09:47:13"
     feeds = {
