@@ -104,8 +104,11 @@ _INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
 _POWERS = powers(_SPAN, _ODD), powers(_SPAN, _INVERSE)
 
 
-def range_keys(data: np.ndarray, start: np.ndarray, end: np.ndarray, table: np.ndarray = _BYTE_KEY) -> np.ndarray:
-    """Keys of the byte ranges ``[start, end)``, which are in order and apart."""
+def range_keys(data: np.ndarray, start: np.ndarray, end: np.ndarray, table: np.ndarray | None = _BYTE_KEY) -> np.ndarray:
+    """Keys of the ranges ``[start, end)``, which are in order and apart.
+
+    ``table`` gives a number for each value in ``data``; without one, ``data``
+    holds the numbers themselves."""
     keys = np.zeros(len(start), dtype=np.uint64)
     i = 0
     while i < len(start):
@@ -114,7 +117,8 @@ def range_keys(data: np.ndarray, start: np.ndarray, end: np.ndarray, table: np.n
         span = int(end[j - 1] - a)
         up, down = _POWERS if span <= _SPAN else (powers(span, _ODD), powers(span, _INVERSE))
         sums = np.zeros(span + 1, dtype=np.uint64)
-        np.cumsum(table[data[a : a + span]] * up[:span], out=sums[1:])
+        part = data[a : a + span]
+        np.cumsum((part if table is None else table[part]) * up[:span], out=sums[1:])
         left = start[i:j] - a
         keys[i:j] = (sums[end[i:j] - a] - sums[left]) * down[np.minimum(left, len(down) - 1)]
         i = j
