@@ -34,6 +34,7 @@ from switchyard.llm.words import Texts, mix, slices, windows, words
 TOKEN_BITS = 51
 SLOT_BITS = 24
 _TOKEN = np.uint64((1 << (TOKEN_BITS + 1)) - 1)
+LEAST_BUCKETS = 64
 ROWS_PER_BUCKET = 16_000
 BLOCK_SETS = 2_000
 BLOCK_MEMBERS = 2_000_000
@@ -434,12 +435,22 @@ def _exact_links(clusters: DataFrame, docs: DataFrame, size: int, percent: int)
         )
     )
 
+    # Most texts are in no cluster. A mask of fixed size drops them before the shuffle;
+    # the join decides on the few that share a slot with one that is.
+    slot = F.shiftrightunsigned("node", 64 - SLOT_BITS) + 1  # bitmaps count from 1
+    bits = clusters.groupBy(F.bitmap_bucket_number(slot).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    mask = np.zeros(1 << SLOT_BITS, dtype=bool)
+    for block, part in bits.collect():  # at most 512 rows of 4 KB
+        mask[(block - 1) << 15 :][: 1 << 15] = np.unpackbits(np.frombuffer(part, dtype=np.uint8), bitorder="little")
+    wanted = docs.sparkSession.sparkContext.broadcast(mask)
+
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for texts in slices(batch["text"]):
                 keys = set_keys(*ngram_sets(texts, size))
-                fresh = pa.array([not (k in seen or seen.add(k)) for k in keys.tolist()])
+                marked = wanted.value[(keys.view(np.uint64) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
+                fresh = pa.array([m and not (k in seen or seen.add(k)) for m, k in zip(marked.tolist(), keys.tolist(), strict=True)])
                 text = batch["text"].slice(texts.first, len(texts))
                 yield pa.RecordBatch.from_arrays([pa.array(keys), text], ["node", "text"]).filter(fresh)
 
@@ -460,7 +471,8 @@ def _exact_links(clusters: DataFrame, docs: DataFrame, size: int, percent: int)
         return pa.table({"u": node[linked], "v": node[label[linked]]})
 
     texts = docs.select("text").mapInArrow(keyed, "node long, text string")
-    return texts.join(placed, "node").groupBy("job").applyInArrow(join, "u long, v long")
+    # The clusters grow with the corpus, so they are never broadcast.
+    return texts.join(placed.hint("merge"), "node").groupBy("job").applyInArrow(join, "u long, v long")
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -479,7 +491,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     sets = written(_set_table(docs, size), "ngram-sets")
-    buckets = 8 + sets.count() // ROWS_PER_BUCKET
+    buckets = LEAST_BUCKETS + sets.count() // ROWS_PER_BUCKET
     common = spark.sparkContext.broadcast(_common_slots(docs, size))
     pairs = (
         _prefixes(docs, size, percent, common, buckets)
