@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 
 from switchyard.llm.words import mix, range_keys, slices
 
-PART_BYTES = 32 << 20
+PART_BYTES = 12 << 20
 PIECE_CHARS = 1 << 20
 END = "</w>"
 SPACE, LETTER, OTHER, SINGLE = range(4)
