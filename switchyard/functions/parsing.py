@@ -25,8 +25,8 @@ DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-5][0-9]:[0-5][0-9]\z"
 # Start position and width of year, month, day, hour, minute and second in that text.
 TIMESTAMP_FIELDS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
-# Characters removed from both ends of free text: ASCII white space.
-WHITE_SPACE = " \t\n\r\f\u000b"
+# Characters removed from both ends of free text: all Unicode white space.
+WHITE_SPACE = " \t\n\r\f\u000b\u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def _col(c: Column | str) -> Column:

@@ -11,15 +11,6 @@ _MATCH_COL = "__matched"
 _RANK_COL = "__line_rank"
 
 
-def rows_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` holds at most ``limit`` rows.
-
-    Reads at most ``limit + 1`` rows, so the check stays cheap even when the
-    answer is no. Used to prove a side small before broadcasting it.
-    """
-    return df.limit(limit + 1).count() <= limit
-
-
 def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """The row with the greatest ``order`` per ``key`` (the current line of an
     export that lists some keys more than once)."""
@@ -36,7 +27,6 @@ def lookup_with_status(
     status_col: str,
     matched: str,
     unmatched: str,
-    broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Left-join ``facts`` to a lookup that is unique on ``on``.
 
@@ -46,13 +36,10 @@ def lookup_with_status(
     lookup must already be unique on ``on``; then the row count of ``facts``
     is unchanged.
 
-    When ``broadcast_rows`` is given and a count proves the lookup no larger,
-    it is broadcast; otherwise the join is left to the planner, whose
-    adaptive execution splits a skewed fact key across tasks.
+    The planner chooses the join by the lookup's size in bytes; adaptive
+    execution splits a skewed fact key across tasks.
     """
     side = lookup.select(on, *columns).withColumn(_MATCH_COL, F.lit(True))
-    if broadcast_rows is not None and rows_at_most(lookup, broadcast_rows):
-        side = F.broadcast(side)
     return (
         facts.join(side, on, "left")
         .withColumn(

@@ -42,10 +42,6 @@ FACT_COLUMNS = (
 )
 VERSION_ARRIVAL = ("source_order", "export_row")
 
-# Largest lookup that is broadcast to every task; beyond it the planner
-# chooses a shuffled join (with adaptive skew splitting).
-LOOKUP_BROADCAST_ROWS = 1_000_000
-
 
 def winners(lines: DataFrame, *, tie: str = "last") -> DataFrame:
     """The winning version of each call, with its rank columns kept.
@@ -143,7 +139,6 @@ def with_agent(rows: DataFrame, org_lines: DataFrame) -> DataFrame:
         status_col="manager_assignment_status",
         matched=MAPPED,
         unmatched=UNMAPPED,
-        broadcast_rows=LOOKUP_BROADCAST_ROWS,
     )
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from switchyard.plans import checks, quality, reports, staging
 from switchyard.plans.tables import WarehouseTables
+from switchyard.plans.views import UNMAPPED_VIEW
+from switchyard.session import run_dir
 from switchyard.sources.feeds import read_sources
 
 
@@ -21,17 +23,25 @@ def _tables(spark: SparkSession, source_dir: str, *, tie: str = "last") -> Wareh
     return WarehouseTables(read_sources(spark, source_dir), tie=tie)
 
 
+def _stored(rows: DataFrame, table: str) -> DataFrame:
+    """``rows`` written as a table of this run, and that table."""
+    path = f"{run_dir(rows.sparkSession, table)}/{table}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 # Staging and version resolution
 
 
 def stage_raw(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every staged feed line (all versions and repeats) with parsed values."""
-    return _tables(spark, source_dir).stage
+    """Write the staging table, every feed line with parsed values, and return it."""
+    return _stored(_tables(spark, source_dir).stage, "stg_call_raw")
 
 
 def rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Feed lines that cannot become fact rows, with their first failed check."""
-    return _tables(spark, source_dir).rejects
+    """Write the quarantine table, lines that cannot become facts with the first
+    check they fail, and return it."""
+    return _stored(_tables(spark, source_dir).rejects, "rejected_rows")
 
 
 def source_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -135,9 +145,10 @@ def manager_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unmapped_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per day: calls and agents with no org chart line."""
+    """Per day: calls and agents with no org chart line, also published as a view."""
     t = _tables(spark, source_dir)
-    return reports.unmapped_daily(t.fact, t.org_lines)
+    reports.unmapped_daily(t.fact, t.org_lines).createOrReplaceTempView(UNMAPPED_VIEW)
+    return spark.table(UNMAPPED_VIEW)
 
 
 def unmapped_share(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -469,7 +480,6 @@ def reconcile_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _run_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
-    from switchyard.session import run_dir
 
     root = run_dir(spark, job)
     return f"{root}/out", f"{root}/work"
@@ -530,7 +540,6 @@ def incremental_nightly_merge(spark: SparkSession, source_dir: str) -> DataFrame
     """Merge the feeds export by export (batches of equal load timestamp, in
     increasing order) into a new fact store; returns the final fact."""
     from switchyard.plans.incremental import EXPORT_BATCH, FactStore, export_batch, merge_pending
-    from switchyard.session import run_dir
 
     root = run_dir(spark, "incremental_nightly_merge")
     lines = read_sources(spark, source_dir).union_feeds()
@@ -548,7 +557,6 @@ def streaming_latest_calls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the four feeds into a new fact store until all input is
     consumed; returns the final fact."""
     from switchyard.plans.incremental import FactStore
-    from switchyard.session import run_dir
     from switchyard.sources.feeds import FEEDS
     from switchyard.streaming.latest_calls import start_latest_calls
 

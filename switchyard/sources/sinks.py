@@ -8,6 +8,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+FILES_PER_FOLDER = 8
 
 # Text form of time-zone-free timestamps in CSV extracts.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -25,9 +28,15 @@ def write_table(
 
     ``partition_by`` lays files out by those columns so readers prune whole
     folders; ``sort_within`` orders rows inside each file, which tightens the
-    Parquet min/max statistics used to skip row groups.
+    Parquet min/max statistics used to skip row groups. Each folder gets at
+    most ``FILES_PER_FOLDER`` files, so a large one is still written in parallel.
     """
-    out = df.sortWithinPartitions(*sort_within) if sort_within else df
+    if partition_by:
+        part = F.pmod(F.xxhash64(*(sort_within or df.columns)), F.lit(FILES_PER_FOLDER))
+        df = df.repartition(*partition_by, part)
+    # In order of folder first: the writer then keeps the order inside files.
+    order = [*partition_by, *sort_within]
+    out = df.sortWithinPartitions(*order) if order else df
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -12,6 +12,7 @@ from switchyard import queries
 from switchyard.plans import runs
 from switchyard.plans.quality import GateFailure
 from switchyard.sources.feeds import SchemaError, read_csv_sources, read_sources
+from switchyard.sources.sinks import FILES_PER_FOLDER, write_table
 
 
 def _files(folder):
@@ -107,3 +108,20 @@ def test_report_and_reconciliation_runs(spark, sf001):
     checks = {r["check_name"]: r["status"] for r in queries.reconciliation_run(spark, sf001).collect()}
     assert set(checks.values()) == {"PASS"} and len(checks) == 7
     assert queries.window_span_audit(spark, sf001).where(F.col("window_calendar_span") > 7).count() > 0
+
+
+def test_partitioned_tables_have_few_sorted_files(spark, tmp_path):
+    rows = spark.range(2000).selectExpr("id % 3 AS day", "(id * 7919) % 500 AS agent", "id").repartition(16)
+    write_table(rows, str(tmp_path / "t"), partition_by=["day"], sort_within=["agent"])
+    for day in range(3):
+        files = list((tmp_path / f"t/day={day}").glob("*.parquet"))
+        assert 1 <= len(files) <= FILES_PER_FOLDER
+        for file in files:
+            agents = [r.agent for r in spark.read.parquet(str(file)).coalesce(1).collect()]
+            assert agents == sorted(agents)
+
+
+def test_staging_jobs_write_their_tables_and_the_view_is_published(spark, sf001):
+    assert queries.stage_raw(spark, sf001).inputFiles() and queries.rejected_rows(spark, sf001).inputFiles()
+    daily = queries.unmapped_daily(spark, sf001)
+    assert sorted(spark.table("vw_data_quality_unmapped").collect()) == sorted(daily.collect())
