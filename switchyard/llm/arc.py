@@ -148,7 +148,7 @@ def convert(spark: SparkSession, arc_folder: str, warc_folder: str) -> None:
     )
     # Two line ends close a record; the text writer puts them after each value.
     value = F.concat(header.cast("binary"), block).cast("string")
-    records.select(value.alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(warc_folder)
+    records.select(value.alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(warc_folder)
 
 
 def parse_warc(data: bytes) -> Iterator[dict[str, str | bytes | None]]:
