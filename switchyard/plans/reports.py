@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchyard.functions.metrics import mean_of, rate_of
@@ -243,3 +243,66 @@ def truncation_audit(fact: DataFrame, top: int = TRUNCATION_TOP) -> DataFrame:
     return losses.orderBy(
         F.col("truncation_loss_sec").desc(), F.col("call_date").asc(), F.col("agent_num").asc()
     ).limit(top)
+
+
+def hourly_load_profile(fact: DataFrame, org_lines: DataFrame, managers: DataFrame) -> DataFrame:
+    """Calls and mean handle time per team, day and hour in which calls start.
+
+    The hour is that of ``start_ts`` as written; calls of agents without a
+    manager form one team, so every call is counted once.
+    """
+    hours = fact.groupBy("call_date", F.hour("start_ts").alias("start_hour"), "agent_num").agg(
+        F.count(F.lit(1)).alias("calls"), F.sum("duration_sec").alias("duration_total")
+    )
+    teams = with_manager(with_agent(hours, org_lines), managers)
+    return teams.groupBy("call_date", "start_hour", "manager_id", "manager_name").agg(
+        F.sum("calls").alias("calls_handled"),
+        mean_of(F.sum("duration_total"), F.sum("calls")).alias("avg_handle_time_sec"),
+    )
+
+
+def reason_daily_trend(fact: DataFrame) -> DataFrame:
+    """Per contact reason and active day: calls, mean handle time, resolution
+    rate, and calls a day over the last seven calendar days.
+
+    Idle days count as 0 in that mean; days before the fact's first call date
+    are no part of its window. Calls without a reason are one group.
+    """
+    calls = F.count(F.lit(1))
+    daily = fact.groupBy("reason", "call_date").agg(
+        calls.alias("calls_handled"),
+        mean_of(F.sum("duration_sec"), calls).alias("avg_handle_time_sec"),
+        rate_of(F.count_if(F.col("resolved_flag")), calls).alias("resolution_rate"),
+    )
+    window = Window.partitionBy("reason").orderBy(F.unix_date("call_date")).rangeBetween(1 - ROLLING_DAYS, 0)
+    first_date = fact.select(F.min("call_date")).scalar()
+    days = F.least(F.datediff("call_date", first_date) + 1, F.lit(ROLLING_DAYS))
+    return daily.withColumn("rolling_7day_avg_calls", mean_of(F.sum("calls_handled").over(window), days))
+
+
+def agent_tenure_scorecard(fact: DataFrame, org_lines: DataFrame) -> DataFrame:
+    """Scorecard per agent and Monday-to-Sunday week, with the weeks since the
+    agent's first call; ranks compare the agents of a manager in that week."""
+    weeks = agent_days(fact).groupBy("agent_num", F.trunc("call_date", "week").alias("week_start")).agg(
+        F.sum("calls").alias("calls_handled"),
+        mean_of(F.sum("duration_total"), F.sum("calls")).alias("avg_handle_time_sec"),
+        rate_of(F.sum("resolved"), F.sum("calls")).alias("resolution_rate"),
+    )
+    first_week = F.min("week_start").over(Window.partitionBy("agent_num"))
+    weeks = weeks.withColumn("weeks_since_first_call", (F.datediff("week_start", first_week) / 7).cast("int"))
+    team = ["week_start", "manager_id"]
+    scored = with_agent(weeks, org_lines)
+    scored = rank_within(scored, team, F.col("calls_handled").desc(), "rank_within_team_by_volume")
+    scored = rank_within(scored, team, F.col("avg_handle_time_sec").asc(), "rank_within_team_by_speed")
+    return scored.select(
+        "agent_num",
+        "week_start",
+        "weeks_since_first_call",
+        "agent_name",
+        "manager_id",
+        "calls_handled",
+        "avg_handle_time_sec",
+        "resolution_rate",
+        "rank_within_team_by_volume",
+        "rank_within_team_by_speed",
+    )

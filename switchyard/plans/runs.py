@@ -30,7 +30,7 @@ from pyspark.sql.types import (
 
 from switchyard.operators.reconcile import reconcile
 from switchyard.plans import quality, reports, staging, views, warehouse
-from switchyard.plans.measures import evaluate
+from switchyard.plans.measures import evaluate_fact
 from switchyard.plans.tables import WarehouseTables
 from switchyard.sources.feeds import CallSources
 from switchyard.sources.sinks import CSV_TIMESTAMP_FORMAT, write_csv, write_table
@@ -228,10 +228,10 @@ def daily_report_pack(sources: CallSources, out_dir: str, work_dir: str) -> Data
     )
 
 
-def _status_row(check: str, df: DataFrame, passed: F.Column, detail: F.Column) -> DataFrame:
+def _status_row(check: str, df: DataFrame, passed: F.Column, detail: F.Column, *, may_be_empty: bool = False) -> DataFrame:
     return df.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.bool_and(passed), F.lit(True)).alias("passed"),
+        F.coalesce(F.bool_and(passed), F.lit(may_be_empty)).alias("passed"),
         detail.alias("detail"),
     ).select(
         F.lit(check).alias("check_name"),
@@ -242,39 +242,63 @@ def _status_row(check: str, df: DataFrame, passed: F.Column, detail: F.Column) -
 
 
 def reconciliation_run(sources: CallSources, out_dir: str, work_dir: str) -> DataFrame:
-    """Post-load reconciliation: integrity, totals against measures, the
-    one-date scorecard and rollup, the unmapped share against measures, and
-    the truncation and window-span audits, each written under ``out_dir``.
+    """Post-load reconciliation: integrity, then totals, the first day's
+    scorecard and rollup, and the unmapped share against measures, and the
+    truncation and window-span audits, each written under ``out_dir``.
 
     Returns one row per check: ``check_name``, ``status`` (PASS or FAIL),
-    ``rows`` written and a short ``detail``. The audits document known
-    defects of older formulas, so they pass when they produce their rows.
+    ``rows`` written and a short ``detail``. A comparison without rows fails,
+    except for the unmapped share: it has none when every agent is mapped. The
+    audits list known defects of older formulas; they pass while each loss is
+    under a second and each listed window is longer than its rows.
     """
     spark = sources.org_chart.sparkSession
     tables = WarehouseTables(sources)
     fact = stash(tables.fact, f"{work_dir}/fact")
-    model = warehouse.model_join(fact, tables.org_lines, sources.managers)
+    dimensions = (tables.org_lines, sources.managers)
+    first_day = reports.on_date(fact, None)
     core = ["calls_handled", "avg_handle_time_sec", "resolution_rate", "active_agents"]
     unmapped = ["unmapped_call_count", "unmapped_agent_count", "unmapped_call_pct"]
     outputs = {
         "dedup_integrity": quality.dedup_integrity(fact),
         "totals_vs_measures": reconcile(
             reports.grand_totals(fact).withColumn("scope", F.lit("all")),
-            evaluate(model, core, []).withColumn("scope", F.lit("all")),
+            evaluate_fact(fact, *dimensions, core).withColumn("scope", F.lit("all")),
             ["scope"],
             core,
         ),
-        "agent_scorecard_on_date": reports.agent_scorecard_on_date(fact, tables.org_lines, sources.managers),
-        "manager_rollup_on_date": reports.manager_rollup_on_date(fact, tables.org_lines, sources.managers),
+        "agent_scorecard_on_date": reports.agent_scorecard_on_date(fact, *dimensions),
+        "manager_rollup_on_date": reports.manager_rollup_on_date(fact, *dimensions),
         "unmapped_share_vs_measures": reconcile(
             reports.unmapped_share(fact, tables.org_lines),
-            evaluate(model, unmapped, ["call_date"]).where(F.col("unmapped_call_count") > 0),
+            evaluate_fact(fact, *dimensions, unmapped, ["call_date"]).where(F.col("unmapped_call_count") > 0),
             ["call_date"],
             unmapped,
         ),
         "truncation_audit": reports.truncation_audit(fact),
         "window_span_audit": reports.window_span_audit(fact),
     }
+    team_measures = {
+        "team_calls_handled": "calls_handled",
+        "active_agents": "active_agents",
+        "team_avg_handle_time_sec": "avg_handle_time_sec",
+        "team_resolution_rate": "resolution_rate",
+        "team_rank_by_volume": "team_rank_by_volume",
+    }
+    agent_measures = [*core[:3], "rank_within_team_by_volume"]
+    listed = {"title": F.col("title").isNotNull()}
+    outputs["agent_scorecard_vs_measures"] = reconcile(
+        outputs["agent_scorecard_on_date"],
+        evaluate_fact(first_day, *dimensions, agent_measures, ["call_date", "manager_id", "agent_num"]),
+        ["call_date", "manager_id", "agent_num"],
+        agent_measures,
+    )
+    outputs["manager_rollup_vs_measures"] = reconcile(
+        outputs["manager_rollup_on_date"].withColumnsRenamed(team_measures),
+        evaluate_fact(first_day, *dimensions, list(team_measures.values()), ["call_date", "manager_id"], listed),
+        ["call_date", "manager_id"],
+        list(team_measures.values()),
+    )
     for name, df in outputs.items():
         write_table(df, f"{out_dir}/{name}")
     read = {name: spark.read.parquet(f"{out_dir}/{name}") for name in outputs}
@@ -287,25 +311,30 @@ def reconciliation_run(sources: CallSources, out_dir: str, work_dir: str) -> Dat
             F.first("dedup_integrity"),
         ),
         _status_row("totals_vs_measures", read["totals_vs_measures"], matched, F.first("mismatched_metrics")),
-        _status_row(
-            "agent_scorecard_on_date",
-            read["agent_scorecard_on_date"],
-            F.lit(True),
-            F.min("call_date").cast("string"),
-        ),
-        _status_row(
-            "manager_rollup_on_date",
-            read["manager_rollup_on_date"],
-            F.lit(True),
-            F.min("call_date").cast("string"),
-        ),
+        *[
+            _status_row(name, read[name], matched, F.min("call_date").cast("string"))
+            for name in ("agent_scorecard_vs_measures", "manager_rollup_vs_measures")
+        ],
         _status_row(
             "unmapped_share_vs_measures",
             read["unmapped_share_vs_measures"],
             matched,
             F.concat_ws(", ", F.collect_set(F.when(~matched, F.col("status")))),
+            may_be_empty=True,
+        ),
+        _status_row(
+            "truncation_audit",
+            read["truncation_audit"],
+            F.col("truncation_loss_sec").between(0, 1),
+            F.max("truncation_loss_sec").cast("string"),
+            may_be_empty=True,
+        ),
+        _status_row(
+            "window_span_audit",
+            read["window_span_audit"],
+            F.col("window_calendar_span") > F.col("rows_in_window"),
+            F.max("window_calendar_span").cast("string"),
+            may_be_empty=True,
         ),
-        _status_row("truncation_audit", read["truncation_audit"], F.lit(True), F.max("truncation_loss_sec").cast("string")),
-        _status_row("window_span_audit", read["window_span_audit"], F.lit(True), F.max("window_calendar_span").cast("string")),
     ]
     return reduce(DataFrame.unionByName, rows)

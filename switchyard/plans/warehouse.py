@@ -40,6 +40,8 @@ FACT_COLUMNS = (
     "load_ts",
     "loaded_at",
 )
+# What the call model shows of the fact: all but the load columns.
+MODEL_COLUMNS = FACT_COLUMNS[:-2]
 VERSION_ARRIVAL = ("source_order", "export_row")
 
 
@@ -148,33 +150,16 @@ def with_manager(rows: DataFrame, managers: DataFrame, *, how: str = "left") ->
     return rows.join(dim_manager(managers), "manager_id", how)
 
 
-def model_join(fact: DataFrame, org_lines: DataFrame, managers: DataFrame) -> DataFrame:
-    """Each call with its date, agent and manager attributes.
+def with_attributes(rows: DataFrame, org_lines: DataFrame, managers: DataFrame) -> DataFrame:
+    """``rows`` keyed by ``agent_num`` and ``call_date`` with agent, manager
+    and date attributes.
 
     Date attributes are computed from ``call_date`` with the date
     dimension's own rules; the calendar covers every call date, so this
     equals joining to it, without a join.
     """
-    calls = fact.select(
-        "call_ref",
-        "agent_num",
-        "call_date",
-        "start_ts",
-        "duration_sec",
-        "reason",
-        "resolved_flag",
-        "winning_source",
-    )
-    enriched = with_manager(with_agent(calls, org_lines), managers)
-    return enriched.select(
-        "call_ref",
-        "agent_num",
-        "call_date",
-        "start_ts",
-        "duration_sec",
-        "reason",
-        "resolved_flag",
-        "winning_source",
+    return with_manager(with_agent(rows, org_lines), managers).select(
+        *rows.columns,
         "agent_name",
         "manager_id",
         "manager_assignment_status",
@@ -182,3 +167,8 @@ def model_join(fact: DataFrame, org_lines: DataFrame, managers: DataFrame) -> Da
         "title",
         *calendar_columns("call_date"),
     )
+
+
+def model_join(fact: DataFrame, org_lines: DataFrame, managers: DataFrame) -> DataFrame:
+    """Each call with its date, agent and manager attributes."""
+    return with_attributes(fact.select(*MODEL_COLUMNS), org_lines, managers)

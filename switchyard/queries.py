@@ -260,19 +260,25 @@ def _evaluate(model: DataFrame, measures: list[str], by: list[str], where=None)
     return evaluate(model, measures, by, where)
 
 
+def _measured(tables: WarehouseTables, measures: list[str], by: list[str], where=None) -> DataFrame:
+    from switchyard.plans.measures import evaluate_fact
+
+    return evaluate_fact(tables.fact, tables.org_lines, tables.managers, measures, by, where)
+
+
 _CORE = ["calls_handled", "avg_handle_time_sec", "resolution_rate", "active_agents"]
 _UNMAPPED = ["unmapped_call_count", "unmapped_agent_count", "unmapped_call_pct"]
 
 
 def measures_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Core measures and unmapped volume per call date."""
-    return _evaluate(_tables(spark, source_dir).model, _CORE + _UNMAPPED, ["call_date"])
+    return _measured(_tables(spark, source_dir), _CORE + _UNMAPPED, ["call_date"])
 
 
 def measures_by_manager_week(spark: SparkSession, source_dir: str) -> DataFrame:
     """Core measures per ISO week and manager; blank managers form one group."""
-    return _evaluate(
-        _tables(spark, source_dir).model,
+    return _measured(
+        _tables(spark, source_dir),
         _CORE + ["unmapped_call_count"],
         ["year_num", "iso_week", "manager_id", "manager_name"],
     )
@@ -285,8 +291,8 @@ def measures_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def measure_rank_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Agent volume rank among teammates per ISO week."""
-    return _evaluate(
-        _tables(spark, source_dir).model,
+    return _measured(
+        _tables(spark, source_dir),
         ["calls_handled", "rank_within_team_by_volume"],
         ["year_num", "iso_week", "agent_num", "manager_id"],
     )
@@ -294,8 +300,8 @@ def measure_rank_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def measure_rank_speed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Agent speed rank among teammates per ISO week."""
-    return _evaluate(
-        _tables(spark, source_dir).model,
+    return _measured(
+        _tables(spark, source_dir),
         ["avg_handle_time_sec", "rank_within_team_by_speed"],
         ["year_num", "iso_week", "agent_num", "manager_id"],
     )
@@ -305,8 +311,8 @@ def measure_team_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listed managers' volume rank per ISO week."""
     from pyspark.sql import functions as F
 
-    out = _evaluate(
-        _tables(spark, source_dir).model,
+    out = _measured(
+        _tables(spark, source_dir),
         ["calls_handled", "team_rank_by_volume"],
         ["year_num", "iso_week", "manager_id"],
     )
@@ -337,17 +343,43 @@ def measure_rolling_7row(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def measure_unmapped(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unmapped measures with the assignment status in the grain."""
-    return _evaluate(
-        _tables(spark, source_dir).model,
+    return _measured(
+        _tables(spark, source_dir),
         ["calls_handled", *_UNMAPPED],
         ["call_date", "manager_assignment_status"],
     )
 
 
+def measure_rolling_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both rolling handle times as of the end of each week and of the whole
+    calendar, per agent and over all agents."""
+    from switchyard.plans.measures import rolling_by_period
+
+    return rolling_by_period(_tables(spark, source_dir).fact)
+
+
+def hourly_load_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calls and mean handle time per team, day and hour of start, for staffing."""
+    t = _tables(spark, source_dir)
+    return reports.hourly_load_profile(t.fact, t.org_lines, t.managers)
+
+
+def reason_daily_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Volume, handle time and resolution per contact reason and day, with the
+    mean daily volume of the last seven calendar days."""
+    return reports.reason_daily_trend(_tables(spark, source_dir).fact)
+
+
+def agent_tenure_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly scorecard per agent, with the weeks since their first call."""
+    t = _tables(spark, source_dir)
+    return reports.agent_tenure_scorecard(t.fact, t.org_lines)
+
+
 def team_rolling_7day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar seven-day rolling handle time per team (manager grain)."""
-    out = _evaluate(
-        _tables(spark, source_dir).model, ["rolling_7day_avg_handle_time"], ["manager_id", "call_date"]
+    out = _measured(
+        _tables(spark, source_dir), ["rolling_7day_avg_handle_time"], ["manager_id", "call_date"]
     )
     return out.withColumnRenamed("call_date", "date_key")
 
@@ -387,7 +419,7 @@ def measures_by_grain(
     ]
     by = by or ["year_num", "iso_week", "manager_id"]
     where = where if where is not None else {"is_weekday": F.col("is_weekday")}
-    return _evaluate(_tables(spark, source_dir).model, measures, by, where)
+    return _measured(_tables(spark, source_dir), measures, by, where)
 
 
 # Reconciliation between reports and measures
@@ -404,7 +436,7 @@ def reconcile_scorecard_vs_measures(spark: SparkSession, source_dir: str) -> Dat
     t = _tables(spark, source_dir)
     metrics = [*_CORE[:3], "rank_within_team_by_volume", "rank_within_team_by_speed"]
     left = reports.agent_scorecard(t.fact, t.org_lines, t.managers)
-    right = _evaluate(t.model, metrics, ["call_date", "agent_num", "manager_id"])
+    right = _measured(t, metrics, ["call_date", "agent_num", "manager_id"])
     return _reconcile(left, right, ["call_date", "agent_num"], metrics)
 
 
@@ -423,8 +455,7 @@ def reconcile_rollup_vs_measures(spark: SparkSession, source_dir: str) -> DataFr
         F.col("team_resolution_rate").alias("resolution_rate"),
         F.col("team_rank_by_volume"),
     )
-    listed = t.model.where(F.col("title").isNotNull())
-    right = _evaluate(listed, metrics, ["call_date", "manager_id"])
+    right = _measured(t, metrics, ["call_date", "manager_id"], {"title": F.col("title").isNotNull()})
     return _reconcile(left, right, ["call_date", "manager_id"], metrics)
 
 
@@ -444,7 +475,7 @@ def reconcile_unmapped_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
     t = _tables(spark, source_dir)
     left = reports.unmapped_share(t.fact, t.org_lines)
-    right = _evaluate(t.model, _UNMAPPED, ["call_date"]).where(F.col("unmapped_call_count") > 0)
+    right = _measured(t, _UNMAPPED, ["call_date"]).where(F.col("unmapped_call_count") > 0)
     return _reconcile(left, right, ["call_date"], _UNMAPPED)
 
 
@@ -454,7 +485,7 @@ def reconcile_totals_vs_measures(spark: SparkSession, source_dir: str) -> DataFr
 
     t = _tables(spark, source_dir)
     left = reports.grand_totals(t.fact).withColumn("scope", F.lit("all"))
-    right = _evaluate(t.model, _CORE, []).withColumn("scope", F.lit("all"))
+    right = _measured(t, _CORE, []).withColumn("scope", F.lit("all"))
     return _reconcile(left, right, ["scope"], _CORE)
 
 
@@ -472,7 +503,7 @@ def reconcile_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
         (F.sum(F.col("resolution_rate") * F.col("calls_handled")) / calls).alias("resolution_rate"),
         F.count(F.lit(1)).alias("active_agents"),
     )
-    right = _evaluate(t.model, _CORE, ["call_date"])
+    right = _measured(t, _CORE, ["call_date"])
     return _reconcile(left, right, ["call_date"], _CORE)
 
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from builders import line, sources
 from pyspark.sql import functions as F
 
 from switchyard import queries
-from switchyard.plans.measures import evaluate
+from switchyard.plans.measures import evaluate, evaluate_fact, rolling_by_period
 from switchyard.plans.tables import WarehouseTables
 
 
@@ -91,3 +92,68 @@ def test_unknown_measure_or_bad_grain_is_an_error(model):
         evaluate(model, ["no_such_measure"], ["call_date"])
     with pytest.raises(ValueError):
         evaluate(model, ["rank_within_team_by_volume"], ["call_date"])
+
+
+@pytest.fixture(scope="module")
+def small(spark):
+    """Two agents, of whom 1002 has no org chart line; made up for the tests.
+
+    2026-05-04 is a Monday.
+    """
+    calls = [
+        line("a", "A1001", "2026-05-04", duration="100"),
+        line("b", "A1001", "2026-05-04", duration="200", resolved="0"),
+        line("c", "A1002", "2026-05-04", duration="60"),
+        line("d", "A1001", "2026-05-08", duration="50"),
+        line("e", "A1001", "2026-05-12", duration="400"),
+    ]
+    return WarehouseTables(sources(spark, {"north_east": calls}))
+
+
+def _measured(t, *args):
+    return [tuple(r) for r in evaluate_fact(t.fact, t.org_lines, t.managers, *args).collect()]
+
+
+def test_status_alone_as_grain(small):
+    got = _measured(small, ["calls_handled", "unmapped_call_count", "unmapped_call_pct"], ["manager_assignment_status"])
+    assert sorted(got) == [("MAPPED", 4, 1, 0.2), ("UNMAPPED_ORG_CHART_GAP", 1, 1, 0.2)]
+
+
+def test_idle_dates_have_no_calls_but_a_rolling_mean(small):
+    names = ["calls_handled", "unmapped_call_count", "rolling_7day_avg_handle_time"]
+    got = {str(r[0]): r[1:] for r in _measured(small, names, ["call_date"])}
+    assert got["2026-05-04"] == (3, 1, 120.0)
+    assert got["2026-05-05"] == (0, 0, 120.0)
+    assert got["2026-05-10"] == (0, 0, 85.0)
+    assert got["2026-05-12"] == (1, 0, 225.0)
+    assert len(got) == 15
+
+
+def test_last_active_rows_reach_back_any_distance(small):
+    got = _measured(small, ["rolling_7row_avg_handle_time"], ["agent_num", "call_date"])
+    assert sorted((a, str(d), m) for a, d, m in got) == [
+        (1001, "2026-05-04", 150.0),
+        (1001, "2026-05-08", 100.0),
+        (1001, "2026-05-12", 200.0),
+        (1002, "2026-05-04", 60.0),
+    ]
+
+
+def test_rolling_means_of_weeks_and_of_the_calendar(small):
+    got = {(r[0], r[1] and str(r[1])): (str(r[2]), *r[3:]) for r in rolling_by_period(small.fact).collect()}
+    assert got == {
+        (1001, "2026-05-04"): ("2026-05-10", 100.0, 100.0),
+        (1001, "2026-05-11"): ("2026-05-17", 400.0, 200.0),
+        (1002, "2026-05-04"): ("2026-05-10", 60.0, 60.0),
+        (None, "2026-05-04"): ("2026-05-10", 85.0, None),
+        (None, "2026-05-11"): ("2026-05-17", 400.0, 200.0),
+        (1001, None): ("2026-06-11", None, 200.0),
+        (1002, None): ("2026-06-11", None, 60.0),
+    }
+    assert rolling_by_period(small.fact.where("false")).count() == 0
+
+
+def test_totals_and_single_calls_give_the_same_measures(small):
+    names = ["calls_handled", "avg_handle_time_sec", "resolution_rate", "active_agents", "dedup_integrity", "unmapped_call_count", "fact_row_count"]
+    for by in ([], ["call_date"], ["manager_id", "iso_week"], ["reason", "manager_assignment_status"]):
+        assert sorted(_measured(small, names, by), key=str) == sorted(map(tuple, evaluate(small.model, names, by).collect()), key=str)

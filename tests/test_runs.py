@@ -110,6 +110,21 @@ def test_report_and_reconciliation_runs(spark, sf001):
     assert queries.window_span_audit(spark, sf001).where(F.col("window_calendar_span") > 7).count() > 0
 
 
+def test_reconciliation_fails_where_reports_and_measures_differ(spark, tmp_path, monkeypatch):
+    calls = [line("a"), line("b", agent="A1002", duration="60")]
+
+    def statuses(lines, name):
+        rows = runs.reconciliation_run(sources(spark, {"enterprise": lines}), str(tmp_path / name), str(tmp_path / f"{name}-work"))
+        return {r["check_name"] for r in rows.collect() if r["status"] == "FAIL"}
+
+    assert statuses(calls, "right") == set()
+    assert {"agent_scorecard_vs_measures", "manager_rollup_vs_measures", "totals_vs_measures"} <= statuses([], "no-calls")
+    report = runs.reports.agent_scorecard_on_date
+    damaged = lambda *args: report(*args).withColumn("calls_handled", F.col("calls_handled") + 1)
+    monkeypatch.setattr(runs.reports, "agent_scorecard_on_date", damaged)
+    assert statuses(calls, "damaged") == {"agent_scorecard_vs_measures"}
+
+
 def test_partitioned_tables_have_few_sorted_files(spark, tmp_path):
     rows = spark.range(2000).selectExpr("id % 3 AS day", "(id * 7919) % 500 AS agent", "id").repartition(16)
     write_table(rows, str(tmp_path / "t"), partition_by=["day"], sort_within=["agent"])
