@@ -157,3 +157,17 @@ def windows(found: Words, size: int, seed: int = 0) -> tuple[np.ndarray, np.ndar
         key = key * base + found.key[i : i + n]
     at = np.flatnonzero(found.row[:n] == found.row[size - 1 :])
     return at, mix(key[at])
+
+
+def joined(texts: Texts, found: Words, keep: np.ndarray) -> pa.Array:
+    """The words of each row that ``keep`` marks, joined by one space."""
+    at = np.flatnonzero(keep)
+    # Each word brings the separator behind it, but for the last one of its row.
+    behind = np.append(found.row[at][1:] == found.row[at][:-1], False)[: len(at)]
+    edge = np.zeros(len(texts.data) + 2, dtype=np.int8)
+    edge[found.start[at]] += 1
+    np.add.at(edge, found.end[at] + behind, -1)
+    inside = np.cumsum(edge[:-2], dtype=np.int8) > 0
+    data = np.where(SPACED[texts.data], texts.data, np.uint8(32))[inside]
+    offsets = np.append(0, np.cumsum(inside, dtype=np.int64))[texts.offsets]
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
