@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from switchyard.llm.bpe import encode_decode
 from switchyard.llm.decontaminate import contamination
 from switchyard.llm.importance import quality_rules
+from switchyard.llm.licenses import license_labels
 from switchyard.llm.ngram_join import near_duplicate_groups
+from switchyard.llm.periodic_runs import periodic_runs
 from switchyard.llm.personal_data import personal_data
 from switchyard.llm.quality_classifier import fit, quality
 from switchyard.llm.repeats import remove_repeats
@@ -105,3 +107,37 @@ def vocabulary(tokenizers: str | None = None) -> str:
     """The content of the word vocabulary's file."""
     with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         return file.read()
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every text: how many, the longest one (the first of
+    equally long ones), and digests of all runs and of the text without repeats."""
+    found = periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), -r["start"], -r["period"])))
+    length, start, period = (F.col("longest")[name] for name in ("length", "col2", "col3"))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-start).alias("start"),
+        length.alias("length"),
+        (-period).alias("period"),
+        F.floor(1000 * length / -period).alias("exponent_milli"),
+        digest(F.array_join(listed, "")).alias("runs_sha256"),
+        digest(F.col("text")).alias("collapsed_sha256"),
+    )
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that every document names, and where their phrases stand."""
+    found = license_labels(read(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.col("n_phrases").alias("n_base"),
+        "first_word",
+        "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
