@@ -19,7 +19,7 @@ from switchyard.llm.words import ALPHANUMERIC, LEADING, SPACED, Texts, byte_clas
 
 BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
-BLOCK = 1 << 14
+MOST_TRUSTED = 20_000
 PRIOR = 1.0
 LEAST_SCORE = -0.8
 _TOKENS = np.where(ALPHANUMERIC, 1, np.where(SPACED, 2, 0)).astype(np.uint8)
@@ -35,12 +35,14 @@ def _buckets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.append(found.row, found.row[at]), (np.append(found.key, pairs) >> shift).astype(np.int64)
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
+def log_ratios(docs: DataFrame, trusted: DataFrame, most_trusted: int = MOST_TRUSTED) -> np.ndarray:
     """Log-likelihood ratio of each bucket, trusted texts against all of ``docs``.
 
-    ``trusted`` holds the ``doc_id`` of trusted texts. Every text is counted:
-    each task adds up its own, and the sums of all tasks are shuffled by block
-    of buckets. The result has ``BUCKETS`` numbers at any corpus size.
+    ``trusted`` holds the ``doc_id`` of trusted texts; of more than
+    ``most_trusted``, those with the least hash count, so every task can
+    receive the list. Every text of the corpus is counted: each task adds up
+    its own, and the sums are added bucket by bucket. The result has
+    ``BUCKETS`` numbers at any corpus size.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,20 +54,16 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
                 good = marked[texts.first + row]
                 totals[0] += np.bincount(bucket[good], minlength=BUCKETS)
                 totals[1] += np.bincount(bucket, minlength=BUCKETS)
-        if totals.any():
-            parts = [totals[:, i : i + BLOCK].tobytes() for i in range(0, BUCKETS, BLOCK)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts))), pa.array(parts)], ["block", "counts"])
-
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), dtype=np.int64) for x in table["counts"])
-        return table.slice(0, 1).select(["block"]).append_column("counts", pa.array([total.tobytes()]))
-
-    kind = "block long, counts binary"
-    marked = docs.select("doc_id", "text").join(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True)), "doc_id", "left")
-    sums = marked.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")).mapInArrow(count, kind)
+        seen = np.flatnonzero(totals[1])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, *totals[:, seen])], ["bucket", "good", "every"])
+
+    ids = trusted.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
+    sample = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_trusted).withColumn("trusted", F.lit(True))
+    marked = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left")
+    counted = marked.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")).mapInArrow(count, "bucket long, good long, every long")
+    sums = counted.groupBy("bucket").agg(F.sum("good").alias("good"), F.sum("every").alias("every")).toArrow()
     counts = np.zeros((2, BUCKETS))
-    for block, part in sums.groupBy("block").applyInArrow(add, kind).collect():
-        counts[:, block * BLOCK : (block + 1) * BLOCK] = np.frombuffer(part, dtype=np.int64).reshape(2, -1)
+    counts[:, sums["bucket"].to_numpy()] = sums["good"].to_numpy(), sums["every"].to_numpy()
     # Counted against expected, with PRIOR added to both: little evidence gives a ratio near 1.
     expected = counts[1] * counts[0].sum() / max(1, counts[1].sum())
     return np.log((counts[0] + PRIOR) / (expected + PRIOR)) if counts[0].any() else np.zeros(BUCKETS)
