@@ -114,10 +114,9 @@ def nightly_etl_run(
     (Parquet), ``fact_call_clean_wide`` (CSV, 12 columns in fixed order) and
     ``dim_manager`` (CSV copy of the manager list) under ``out_dir``.
     Raises :class:`~switchyard.plans.quality.GateFailure` before any write
-    when a chosen call has a duration of 0 or less. Returns the wide extract
-    as read back from the CSV, and the run's counts.
+    when a chosen call has a duration of 0 or less. Returns the rows of the
+    wide extract, every value as chosen, and the run's counts.
     """
-    spark = sources.org_chart.sparkSession
     tables = WarehouseTables(sources, tie="first")
     if run_ts is not None:
         tables.run_ts = run_ts
@@ -145,13 +144,18 @@ def nightly_etl_run(
     )
     write_csv(wide, f"{out_dir}/fact_call_clean_wide", sort_within=["call_ref"])
     write_csv(sources.managers, f"{out_dir}/dim_manager", sort_within=["ManagerID"])
-    return read_wide_csv(spark, f"{out_dir}/fact_call_clean_wide"), report
+    return wide, report
 
 
 def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a wide fact extract written by :func:`nightly_etl_run`."""
+    """Read a wide fact extract written by :func:`nightly_etl_run`.
+
+    Values may hold line breaks, so each part file is read by one task. CSV
+    does not tell an empty text from null: both come back as null.
+    """
     return (
         spark.read.schema(WIDE_SCHEMA)
+        .option("multiLine", True)
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

@@ -517,7 +517,7 @@ def _run_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def nightly_etl_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The nightly script load; returns the wide extract read back from CSV."""
+    """The nightly script load; returns the rows of the wide extract."""
     from switchyard.plans import runs
 
     out, work = _run_dirs(spark, "nightly_etl_run")

@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchyard.sources.csv_files import PLACE, read_csv
+
 # Feed name, table name and position; the position breaks ties between feeds
 # whose versions of a call carry the same load timestamp.
 FEEDS: tuple[tuple[str, str, int], ...] = (
@@ -120,33 +122,18 @@ def read_sources(spark: SparkSession, source_dir: str) -> CallSources:
     return CallSources.of(feeds, org, mgr)
 
 
-def _read_csv(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
-    # Every value is read as text and bound by its header name; no inference.
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", multiline)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+def read_csv_sources(spark: SparkSession, source_dir: str) -> CallSources:
+    """Read ``<source_dir>/<table>.csv`` exports: a headed file, or a folder of them.
 
+    Where an export has no ``ExportRow``, a line's place in its file tells which
+    of two lines came first. Empty fields are null, but for the call reference,
+    which is an empty text.
+    """
 
-def read_csv_sources(
-    spark: SparkSession,
-    source_dir: str,
-    *,
-    multiline: bool = False,
-) -> CallSources:
-    """Read ``<source_dir>/<table>.csv`` exports with a header row.
+    def table(name: str) -> DataFrame:
+        rows = read_csv(spark, f"{source_dir.rstrip('/')}/{name}.csv")
+        if "ExportRow" not in rows.columns:
+            rows = rows.withColumnRenamed(PLACE, "ExportRow")
+        return rows.withColumn("CallRef", F.coalesce("CallRef", F.lit(""))) if "CallRef" in rows.columns else rows
 
-    ``multiline`` allows quoted line breaks inside values; it stops Spark from
-    splitting a file across tasks, so leave it off for large clean exports.
-    """
-    path = source_dir.rstrip("/")
-    feeds = {name: _read_csv(spark, f"{path}/{table}.csv", multiline) for name, table, _ in FEEDS}
-    org = _read_csv(spark, f"{path}/{ORG_CHART_TABLE}.csv", multiline)
-    mgr = _read_csv(spark, f"{path}/{MANAGER_TABLE}.csv", multiline)
-    return CallSources.of(feeds, org, mgr)
+    return CallSources.of({name: table(csv) for name, csv, _ in FEEDS}, table(ORG_CHART_TABLE), table(MANAGER_TABLE))
