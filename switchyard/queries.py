@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from switchyard.plans import checks, quality, reports, staging
+from switchyard.plans import checks, quality, reports, staging, warehouse
 from switchyard.plans.tables import WarehouseTables
 from switchyard.plans.views import UNMAPPED_VIEW
 from switchyard.session import run_dir
@@ -568,22 +568,37 @@ def reconciliation_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incremental_nightly_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the feeds export by export (batches of equal load timestamp, in
-    increasing order) into a new fact store; returns the final fact."""
-    from switchyard.plans.incremental import EXPORT_BATCH, FactStore, export_batch, merge_pending
+    """Merge the exports up to the last night into a new fact store, then that
+    night's; returns the final fact."""
+    from switchyard.plans.incremental import FactStore, last_night_apart
+    from switchyard.plans.runs import stash
 
     root = run_dir(spark, "incremental_nightly_merge")
-    lines = read_sources(spark, source_dir).union_feeds()
-    # Lay the lines out by export so each merge reads only its own batch.
-    parsed = staging.parse_lines(lines)
-    laid_out = parsed.withColumn(EXPORT_BATCH, export_batch(parsed["LoadTimestamp"]))
-    laid_out.write.mode("overwrite").partitionBy(EXPORT_BATCH).parquet(f"{root}/exports")
-    exports = spark.read.parquet(f"{root}/exports")
     store = FactStore(spark, f"{root}/state")
-    merge_pending(store, exports)
+    parsed = stash(staging.parsed_lines(read_sources(spark, source_dir)), f"{root}/parsed")
+    for delivery, lines in last_night_apart(parsed).items():
+        store.merge(lines, delivery)
     return store.fact()
 
 
+def report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the exports night by night as above and bring the stored reports up
+    to date after each merge; returns the stored agent scorecard."""
+    from switchyard.plans.incremental import FactStore, last_night_apart
+    from switchyard.plans.refresh import ReportStore
+    from switchyard.plans.runs import stash
+
+    root = run_dir(spark, "report_refresh")
+    sources = read_sources(spark, source_dir)
+    store, stored = FactStore(spark, f"{root}/state"), ReportStore(spark, f"{root}/reports")
+    parsed = stash(staging.parsed_lines(sources), f"{root}/parsed")
+    org_lines = warehouse.current_org_lines(sources.org_chart)
+    for delivery, lines in last_night_apart(parsed).items():
+        store.merge(lines, delivery)
+        stored.refresh(store, delivery, org_lines, sources.managers)
+    return stored.read("agent_scorecard")
+
+
 def streaming_latest_calls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the four feeds into a new fact store until all input is
     consumed; returns the final fact."""
