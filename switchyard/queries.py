@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from switchyard.plans import checks, quality, reports, staging, warehouse
+from switchyard.plans import checks, history, quality, reports, reviews, staging, warehouse
 from switchyard.plans.tables import WarehouseTables
 from switchyard.plans.views import UNMAPPED_VIEW
 from switchyard.session import run_dir
@@ -507,6 +507,46 @@ def reconcile_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return _reconcile(left, right, ["call_date"], _CORE)
 
 
+# Teams over time, shifts and norms
+
+
+def agent_team_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the periods in which agents belonged to managers, and the org chart
+    lines without a valid date; returns the periods."""
+    lines = spark.read.parquet(f"{source_dir.rstrip('/')}/{history.HISTORY_TABLE}.parquet")
+    _stored(history.undated_lines(lines), "rejected_org_chart_lines")
+    return _stored(history.agent_team_history(lines), "agent_team_history")
+
+
+def team_rollup_as_assigned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily team rollup by the team that each agent belonged to on the day."""
+    t = _tables(spark, source_dir)
+    return history.team_rollup_as_assigned(t.fact, agent_team_history(spark, source_dir), t.org_lines, t.managers)
+
+
+def peak_concurrent_calls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most calls in progress at once, per team and day."""
+    t = _tables(spark, source_dir)
+    return reviews.peak_concurrent_calls(t.fact, t.org_lines)
+
+
+def report_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each team's daily figures as first published and as they are now."""
+    t = _tables(spark, source_dir)
+    return reviews.report_restatement(t.competing, t.org_lines)
+
+
+def feed_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many calls each pair of feeds shares, and how often they differ."""
+    return reviews.feed_overlap(_tables(spark, source_dir).competing)
+
+
+def reason_adjusted_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each agent's figures beside those that their contact reasons lead one to expect."""
+    t = _tables(spark, source_dir)
+    return reviews.reason_adjusted_scorecard(t.fact, t.org_lines)
+
+
 # Runs that write
 
 
