@@ -5,9 +5,10 @@ with n-grams that are common in the corpus last. Two sets of Jaccard
 similarity t or more differ in few members, so their first few members (a
 bounded prefix) hold a common one. The join therefore runs in three steps:
 
-1. Shuffle the prefixes, packed as arrays. Sets that meet under an n-gram are
-   candidates unless parity sketches prove that they differ too much: the
-   number of unequal bits never exceeds the number of unequal members.
+1. Shuffle the prefixes, packed as arrays, and keep n-grams that several sets
+   have. Sets that meet under one are candidates unless parity sketches prove
+   that they differ too much: the number of unequal bits never exceeds the
+   number of unequal members.
 2. Gather the candidates of each cluster and join them exactly with a prefix
    tree over their ordered sets. Pairs of subtrees carry the overlap of what
    they have in common so far, and are dropped as soon as the members that
@@ -35,7 +36,8 @@ TOKEN_BITS = 51
 SLOT_BITS = 24
 _TOKEN = np.uint64((1 << (TOKEN_BITS + 1)) - 1)
 LEAST_BUCKETS = 64
-ROWS_PER_BUCKET = 16_000
+BUCKET_MEMBERS = 500_000  # 8 MB of n-grams and keys
+PREFIX_MEMBERS = 1_000_000
 BLOCK_SETS = 2_000
 BLOCK_MEMBERS = 2_000_000
 PAIRS_AT_ONCE = 1 << 19
@@ -75,18 +77,26 @@ def set_keys(offsets: np.ndarray, members: np.ndarray) -> np.ndarray:
     return mix(sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64)
 
 
-def _set_table(docs: DataFrame, size: int) -> DataFrame:
+def _set_table(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Of every row: the size of its set, its key (``node``) and its sketch."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in slices(batch["text"]):
                 offsets, members = ngram_sets(texts, size)
                 ids = batch["doc_id"].slice(texts.first, len(texts))
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(np.diff(offsets)), pa.array(set_keys(offsets, members))], ["doc_id", "n_shingles", "node"]
-                )
+                text_key = batch["text_key"].slice(texts.first, len(texts))
+                cells = [pa.array(np.diff(offsets)), pa.array(set_keys(offsets, members)), _binary(*_sketches(offsets, members, percent))]
+                yield pa.RecordBatch.from_arrays([ids, text_key, *cells], ["doc_id", "text_key", "n_shingles", "node", "sketch"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, node long")
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    return keyed.mapInArrow(run, f"doc_id {kind}, text_key long, n_shingles long, node long, sketch binary")
+
+
+def _binary(offsets: np.ndarray, numbers: np.ndarray) -> pa.Array:
+    """Runs of 64-bit numbers as binary cells."""
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer((8 * offsets).astype(np.int32)), pa.py_buffer(numbers)])
 
 
 def _common_slots(docs: DataFrame, size: int) -> np.ndarray:
@@ -155,45 +165,49 @@ def _prefixes(docs: DataFrame, size: int, percent: int, common, buckets: int) ->
     """Prefix members of the distinct sets, packed by bucket of the member's hash."""
 
     def pack(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-        key, who, node, size_of, begin, sketch = (np.concatenate(x) for x in zip(*parts, strict=True))
+        key, node = (np.concatenate(x) for x in zip(*parts, strict=True))
         bucket = (mix(key) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         edge = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        width = np.diff(np.append(begin, len(sketch)))
-        for b in np.flatnonzero(np.diff(edge)):
-            rows = order[edge[b] : edge[b + 1]]
-            own, index = np.unique(who[rows], return_inverse=True)
-            take = np.repeat(begin[own] - np.append(0, np.cumsum(width[own]))[:-1], width[own]) + np.arange(width[own].sum())
-            cells = (key[rows], index.astype(np.int32), node[own], size_of[own], sketch[take])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([int(b)]), *(pa.array([x.tobytes()]) for x in cells)], ["bucket", "key", "who", "node", "size", "sketch"]
-            )
+        own = np.flatnonzero(np.diff(edge))
+        cells = [pa.array([x[order[edge[b] : edge[b + 1]]].tobytes() for b in own], pa.binary()) for x in (key, node)]
+        yield pa.RecordBatch.from_arrays([pa.array(own), *cells], ["bucket", "key", "node"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flags, seen, parts, nodes, cells, total = common.value, set(), [], 0, 0, 0
+        seen, parts, total = set(), [], 0
         for batch in batches:
             for texts in slices(batch["text"]):
-                offsets, members = ngram_sets(texts, size, flags)
+                offsets, members = ngram_sets(texts, size, common.value)
                 keys = set_keys(offsets, members)
                 fresh = np.array([not (k in seen or seen.add(k)) for k in keys.tolist()]) & (np.diff(offsets) > 0)
-                members, keys = members[np.repeat(fresh, np.diff(offsets))], keys[fresh]
-                sizes = np.diff(offsets)[fresh]
-                if not len(sizes):
-                    continue
-                offsets = np.append(0, np.cumsum(sizes))
+                sizes, begin = np.diff(offsets)[fresh], offsets[:-1][fresh]
                 prefix = np.minimum(sizes, sizes * (100 - percent) // percent + 1)
-                at = np.arange(prefix.sum()) + np.repeat(offsets[:-1] - np.append(0, np.cumsum(prefix))[:-1], prefix)
-                begin, sketch = _sketches(offsets, members, percent)
-                parts.append((members[at], np.repeat(np.arange(len(sizes)), prefix) + nodes, keys, sizes, begin[:-1] + cells, sketch))
-                nodes, cells, total = nodes + len(sizes), cells + len(sketch), total + len(at)
-                if total > 2_000_000:
+                at = np.arange(prefix.sum()) + np.repeat(begin - (np.cumsum(prefix) - prefix), prefix)
+                parts.append((members[at], np.repeat(keys[fresh], prefix)))
+                total += len(at)
+                if total > PREFIX_MEMBERS:
                     yield from pack(parts)
-                    parts, nodes, cells, total = [], 0, 0, 0
-        if parts:
+                    parts, total = [], 0
+        if total:
             yield from pack(parts)
 
-    kind = "bucket long, key binary, who binary, node binary, size binary, sketch binary"
-    return docs.select("text").mapInArrow(run, kind)
+    return docs.select("text").mapInArrow(run, "bucket long, key binary, node binary")
+
+
+def _shared(table: pa.Table) -> pa.Table:
+    """The n-grams of one bucket that several sets have, by set."""
+    key, node = (np.concatenate([np.frombuffer(x.as_py(), dtype=np.int64) for x in table[name]]) for name in ("key", "node"))
+    order = np.lexsort((node, key))
+    key, node = key[order], node[order]
+    once = np.append(True, (key[1:] != key[:-1]) | (node[1:] != node[:-1]))
+    key, node = key[once], node[once]
+    again = np.append(key[1:] == key[:-1], False)
+    again[1:] |= again[:-1].copy()
+    key, node = key[again], node[again]
+    order = np.argsort(node, kind="stable")
+    own, begin = np.unique(node[order], return_index=True)
+    cells = [pa.array(np.full(len(own), table["bucket"][0].as_py())), pa.array(own), _binary(np.append(begin, len(node)), key[order])]
+    return pa.table(cells, ["bucket", "node", "keys"])
 
 
 class _Sketched:
@@ -235,14 +249,10 @@ class _Sketched:
 
 def _candidates(table: pa.Table, percent: int) -> pa.Table:
     """Candidate pairs among the sets that meet under an n-gram of one bucket."""
-    read = lambda name, kind: [np.frombuffer(x.as_py(), dtype=kind) for x in table[name]]
-    node, shift = read("node", np.int64), 0
-    who = []
-    for own, part in zip(node, read("who", np.int32), strict=True):
-        who.append(part.astype(np.int64) + shift)
-        shift += len(own)
-    key, who, node = np.concatenate(read("key", np.uint64)), np.concatenate(who), np.concatenate(node)
-    sketched = _Sketched(np.concatenate(read("size", np.int64)), np.concatenate(read("sketch", np.uint64)), percent)
+    read = lambda name: [np.frombuffer(x.as_py(), dtype=np.uint64) for x in table[name]]
+    node, keys = table["node"].to_numpy(), read("keys")
+    who, key = np.repeat(np.arange(len(node)), [len(k) for k in keys]), np.concatenate(keys)
+    sketched = _Sketched(table["n_shingles"].to_numpy(), np.concatenate(read("sketch")), percent)
     order = np.argsort(key, kind="stable")
     key, who = key[order], who[order]
     first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
@@ -475,6 +485,33 @@ def _exact_links(clusters: DataFrame, docs: DataFrame, size: int, percent: int)
     return texts.join(placed.hint("merge"), "node").groupBy("job").applyInArrow(join, "u long, v long")
 
 
+def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``doc_id``, ``text_key``, ``n_shingles`` and ``component`` of every row:
+    texts of one group have one component, and texts without words have none."""
+    if not 75 <= percent <= 100:
+        raise ValueError("percent must be between 75 and 100")
+    spark = docs.sparkSession
+    docs = docs.select("doc_id", "text")
+    sets = written(_set_table(docs, size, percent), "ngram-sets")
+    members = sets.agg(F.sum(F.col("n_shingles") * (100 - percent) / percent + 1)).first()[0] or 0
+    buckets = LEAST_BUCKETS + int(members // BUCKET_MEMBERS)
+    common = spark.sparkContext.broadcast(_common_slots(docs, size))
+    # Most n-grams occur in one set only. The others are found first, so that
+    # sketches travel only where sets meet.
+    shared = _prefixes(docs, size, percent, common, buckets).groupBy("bucket").applyInArrow(_shared, "bucket long, node long, keys binary")
+    worded = sets.where("n_shingles > 0").groupBy("node")
+    pairs = (
+        shared.join(worded.agg(F.max(F.struct("n_shingles", "sketch")).alias("set")), "node")
+        .select("bucket", "node", "keys", "set.*")
+        .groupBy("bucket")
+        .applyInArrow(lambda table: _candidates(table, percent), "u long, v long")
+    )
+    clusters = written(components(pairs, "candidates").join(worded.agg(F.max("n_shingles").alias("n_shingles")), "node"), "clusters")
+    links = components(_exact_links(clusters, docs, size, percent), "links")
+    component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
+    return sets.join(links, "node", "left").select("doc_id", "text_key", "n_shingles", component.alias("component"))
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group texts whose word ``size``-gram sets have a Jaccard similarity of
     ``percent`` / 100 or more, directly or through others.
@@ -486,23 +523,26 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     is their own ``doc_id``. Rows that share a ``doc_id`` are grouped each by
     its own text. Other columns are not read.
     """
-    if not 75 <= percent <= 100:
-        raise ValueError("percent must be between 75 and 100")
-    spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
-    sets = written(_set_table(docs, size), "ngram-sets")
-    buckets = LEAST_BUCKETS + sets.count() // ROWS_PER_BUCKET
-    common = spark.sparkContext.broadcast(_common_slots(docs, size))
-    pairs = (
-        _prefixes(docs, size, percent, common, buckets)
-        .groupBy("bucket")
-        .applyInArrow(lambda table: _candidates(table, percent), "u long, v long")
-    )
-    sizes = sets.where("n_shingles > 0").groupBy("node").agg(F.max("n_shingles").alias("n_shingles"))
-    clusters = written(components(pairs, "candidates").join(sizes, "node"), "clusters")
-    links = components(_exact_links(clusters, docs, size, percent), "links")
-    named = sets.join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return named.join(least, "component", "left").select(
+    found = _grouped(docs, size, percent)
+    least = found.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return found.join(least, "component", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     )
+
+
+def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates, all columns kept.
+
+    The row with the smallest ``doc_id`` stays (a null id counts as greatest).
+    Texts without words are no near-duplicates, but of rows with equal id and
+    text one stays, whatever their other columns hold.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
+    alone = F.when(F.col("component").isNull(), row)  # a text without words is its own group
+    first = _grouped(docs, size, percent).groupBy("component", alone.alias("alone")).agg(F.min(row).alias("first"), F.count("*").alias("rows"))
+    kept = written(first.select("first.id", "first.key", "rows"), "first-of-groups")
+    keyed = docs.withColumn("__key", F.xxhash64("text"))
+    same = lambda side: keyed["doc_id"].eqNullSafe(side["id"]) & (keyed["__key"] == side["key"])
+    single, several = kept.where("rows = 1"), kept.where("rows > 1")
+    # Only rows of larger groups can be repeated; the rest need no second look.
+    return keyed.join(single, same(single), "left_semi").union(keyed.join(several, same(several), "left_semi").dropDuplicates(["doc_id", "__key"])).drop("__key")
