@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from switchyard.llm.bpe import encode_decode
 from switchyard.llm.decontaminate import remove_passages
-from switchyard.llm.ngram_join import near_duplicate_groups
+from switchyard.llm.ngram_join import without_near_duplicates
 from switchyard.llm.personal_data import personal_data
 from switchyard.llm.quality_classifier import fit, quality
 from switchyard.llm.queries import LEAST_QUALITY, vocabulary
@@ -34,9 +34,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-duplicates."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one document of each group of near-duplicates, that with the smallest
+    doc_id, and one of repeated rows. Documents without an id are judged too."""
+    return without_near_duplicates(docs).select(*docs.columns)
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
