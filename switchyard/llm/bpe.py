@@ -27,8 +27,9 @@ from pyspark.sql import DataFrame
 
 from switchyard.llm.words import mix, range_keys, slices
 
-PART_BYTES = 12 << 20
-PIECE_CHARS = 1 << 20
+PART_BYTES = 3 << 20
+PIECE_CHARS = 1 << 19
+KNOWN_WORDS = 300_000  # of earlier parts, about 10 MB
 END = "</w>"
 SPACE, LETTER, OTHER, SINGLE = range(4)
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -81,6 +82,7 @@ class Codec:
         self.by_pair = np.argsort(left * self.size + right)
         self.pairs = (left * self.size + right)[self.by_pair]
         self.kinds = None
+        self.known = np.zeros(0, dtype=np.uint64), np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.int32)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of symbols, or -1."""
@@ -188,19 +190,42 @@ class Codec:
             return pa.array([], pa.list_(pa.int32()))
         row, start, end, key = (np.concatenate(x) for x in zip(*found, strict=True))
         limits = np.cumsum([len(x[0]) for x in found])
-        _, where, word = np.unique(key, return_index=True, return_inverse=True)
+        distinct, where, word = np.unique(key, return_index=True, return_inverse=True)
+        fresh = ~np.isin(distinct, self.known[0], assume_unique=True)
+        where = where[fresh]
         source = np.searchsorted(limits, where, side="right").tolist()
         spelled = [pieces[i][a:b] for i, a, b in zip(source, start[where].tolist(), end[where].tolist(), strict=True)]
-        special = np.array([_MARK <= ord(w[0]) < _MARK + len(self.special) for w in spelled], dtype=bool)
-        offsets, ids = self.encode_words(["x" if s else w for w, s in zip(spelled, special, strict=True)]) if spelled else (np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.int64))
-        for i in np.flatnonzero(special):
-            ids[offsets[i]] = self.special_ids[ord(spelled[i]) - _MARK]
+        offsets, ids = self._look_up(distinct, distinct[fresh], spelled)
         count = np.diff(offsets)[word]
         total = np.append(0, np.cumsum(count))
-        out = ids.astype(np.int32)[np.arange(total[-1]) + np.repeat(offsets[word] - total[:-1], count)]
+        out = ids[np.arange(total[-1]) + np.repeat(offsets[word] - total[:-1], count)]
         ends = total[np.searchsorted(row, np.arange(len(texts) + 1))]
         return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(out))
 
+    def _look_up(self, keys: np.ndarray, fresh: np.ndarray, spelled: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Offsets and ids of the tokens of the words with these keys, in order.
+
+        The words of ``fresh`` are encoded; the others are known from earlier
+        parts, as are these from now on, while there is room for them.
+        """
+        special = np.array([_MARK <= ord(w[0]) < _MARK + len(self.special) for w in spelled], dtype=bool)
+        offsets, ids = self.encode_words(["x" if s else w for w, s in zip(spelled, special, strict=True)]) if spelled else (np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.int64))
+        for i in np.flatnonzero(special):
+            ids[offsets[i]] = self.special_ids[ord(spelled[i]) - _MARK]
+        old, begin, tokens = self.known
+        names, places, sizes = np.append(old, fresh), np.append(begin[:-1], begin[-1] + offsets[:-1]), np.append(np.diff(begin), np.diff(offsets))
+        tokens = np.append(tokens, ids.astype(np.int32))
+        order = np.argsort(names)
+        if len(names) > KNOWN_WORDS:
+            order = order[np.isin(names[order], keys, assume_unique=True)]
+        ends = np.cumsum(sizes[order])
+        tokens = tokens[np.arange(ends[-1] if len(ends) else 0) + np.repeat(places[order] - ends + sizes[order], sizes[order])]
+        self.known = names[order], np.append(0, ends), tokens
+        at = np.searchsorted(self.known[0], keys)
+        begin, sizes = self.known[1][at], np.diff(self.known[1])[at]
+        ends = np.cumsum(sizes)
+        return np.append(0, ends), tokens[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - ends + sizes, sizes)]
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The tokens of each list joined by one space, as this kind of vocabulary decodes."""
         return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.names.take(ids.values)), " ")
