@@ -33,7 +33,7 @@ from switchyard.plans import quality, reports, staging, views, warehouse
 from switchyard.plans.measures import evaluate_fact
 from switchyard.plans.tables import WarehouseTables
 from switchyard.sources.feeds import CallSources
-from switchyard.sources.sinks import CSV_TIMESTAMP_FORMAT, write_csv, write_table
+from switchyard.sources.sinks import CSV_TIMESTAMP_FORMAT, stash, write_csv, write_table
 
 log = logging.getLogger(__name__)
 
@@ -56,16 +56,6 @@ WIDE_SCHEMA = StructType(
 )
 
 
-def stash(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back, cutting its lineage.
-
-    Later actions read the written table instead of recomputing the plan,
-    and a lost executor costs a re-read, not a re-parse of the feeds.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 @dataclass(frozen=True)
 class RunReport:
     """Counts a run logs before it writes."""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from switchyard.plans import staging, warehouse
 from switchyard.sources.feeds import CallSources
+from switchyard.sources.sinks import stash
 
 
 @dataclass
@@ -80,3 +81,11 @@ class WarehouseTables:
         other = WarehouseTables(self.sources, self.run_ts, self.tie)
         other.__dict__["fact"] = fact
         return other
+
+    def written(self, folder: str) -> WarehouseTables:
+        """A copy whose parsed lines and fact are written to ``folder``, for jobs
+        that read several tables: the feeds are parsed once."""
+        other = WarehouseTables(self.sources, self.run_ts, self.tie)
+        other.__dict__["parsed"] = stash(self.parsed, f"{folder}/parsed")
+        other.__dict__["fact"] = stash(other.fact, f"{folder}/fact")
+        return other

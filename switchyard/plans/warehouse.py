@@ -156,9 +156,19 @@ def with_attributes(rows: DataFrame, org_lines: DataFrame, managers: DataFrame)
 
     Date attributes are computed from ``call_date`` with the date
     dimension's own rules; the calendar covers every call date, so this
-    equals joining to it, without a join.
+    equals joining to it, without a join. Agents are joined to managers
+    first, so ``rows`` are shuffled once at most, and never by manager, where
+    all calls without one would meet.
     """
-    return with_manager(with_agent(rows, org_lines), managers).select(
+    return lookup_with_status(
+        rows,
+        with_manager(org_lines, managers),
+        "agent_num",
+        ["agent_name", "manager_id", "manager_name", "title"],
+        status_col="manager_assignment_status",
+        matched=MAPPED,
+        unmatched=UNMAPPED,
+    ).select(
         *rows.columns,
         "agent_name",
         "manager_id",

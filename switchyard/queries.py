@@ -226,29 +226,33 @@ def volume_conservation(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.volume_conservation(t.fact, t.org_lines, t.managers)
 
 
+def _warehouse_frames(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return checks.warehouse_frames(_tables(spark, source_dir).written(run_dir(spark, "checks")))
+
+
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nulls in required warehouse columns."""
-    return checks.check_not_null(checks.warehouse_frames(_tables(spark, source_dir)))
+    return checks.check_not_null(_warehouse_frames(spark, source_dir))
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     """Duplicated keys per warehouse table."""
-    return checks.check_unique(checks.warehouse_frames(_tables(spark, source_dir)))
+    return checks.check_unique(_warehouse_frames(spark, source_dir))
 
 
 def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orphaned references between warehouse tables."""
-    return checks.check_foreign_key(checks.warehouse_frames(_tables(spark, source_dir)))
+    return checks.check_foreign_key(_warehouse_frames(spark, source_dir))
 
 
 def check_predicate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declared value rules of the warehouse tables."""
-    return checks.check_predicate(checks.warehouse_frames(_tables(spark, source_dir)))
+    return checks.check_predicate(_warehouse_frames(spark, source_dir))
 
 
 def check_length(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text values longer than their declared widths."""
-    return checks.check_length(checks.warehouse_frames(_tables(spark, source_dir)))
+    return checks.check_length(_warehouse_frames(spark, source_dir))
 
 
 # Measure layer
@@ -611,7 +615,7 @@ def incremental_nightly_merge(spark: SparkSession, source_dir: str) -> DataFrame
     """Merge the exports up to the last night into a new fact store, then that
     night's; returns the final fact."""
     from switchyard.plans.incremental import FactStore, last_night_apart
-    from switchyard.plans.runs import stash
+    from switchyard.sources.sinks import stash
 
     root = run_dir(spark, "incremental_nightly_merge")
     store = FactStore(spark, f"{root}/state")
@@ -626,7 +630,7 @@ def report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     to date after each merge; returns the stored agent scorecard."""
     from switchyard.plans.incremental import FactStore, last_night_apart
     from switchyard.plans.refresh import ReportStore
-    from switchyard.plans.runs import stash
+    from switchyard.sources.sinks import stash
 
     root = run_dir(spark, "report_refresh")
     sources = read_sources(spark, source_dir)
