@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone", "key")
 LABELS = ("", *KINDS)
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_HOST = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+# Starting inside a run of digits gives nothing that its first digit doesn't.
+_IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TELLING = re.compile(r"[0-9@]")
@@ -72,6 +74,20 @@ model X200 and type b52 were sold
 """
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """E-mail addresses from left to right, each sought around its ``@`` only:
+    long runs without one cost nothing."""
+    end = 0
+    while (at := text.find("@", end)) >= 0:
+        start = at
+        while start > end and text[start - 1] in _LOCAL:
+            start -= 1
+        host = _HOST.match(text, at) if start < at else None
+        if host:
+            yield start, host.end()
+        end = host.end() if host else at + 1
+
+
 def _shape(word: str) -> str:
     """Letters and digits by kind, runs as one."""
     word = re.sub(r"[^\W\d_]+", "a", word)
@@ -213,7 +229,7 @@ def _luhn(digits: str) -> bool:
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """Kind, start and end of each pattern match that passes its check, in code points."""
-    found = [(0, m.start(), m.end()) for m in _EMAIL.finditer(text)] if "@" in text else []
+    found = [(0, start, end) for start, end in _emails(text)]
     digits = lambda m: re.sub(r"[^0-9]", "", m[0])
     found += [(1, m.start(), m.end()) for m in _IP.finditer(text) if all(len(x.lstrip("0")) < 4 and int(x[-4:]) <= 255 for x in m[0].split("."))]
     found += [(2, m.start(), m.end()) for m in _CARD.finditer(text) if m.end() - m.start() > 12 and 13 <= len(d := digits(m)) <= 19 and _luhn(d)]

@@ -1,6 +1,9 @@
 """Personal data: the patterns' rules, the tagger on lines it has not seen, and masking."""
 
 import itertools
+import random
+import re
+import time
 
 import numpy as np
 import pytest
@@ -58,3 +61,19 @@ def test_columns_masks_and_odd_rows(spark):
     assert first.text == "mail [EMAIL], ip [IP]" and [s.start for s in first.spans] == [5, 23]
     assert all(r.spans == [] for r in rest) and {r.text for r in rest} == {None, "", "a" * 200_000}
     assert personal_data(docs.where("false")).count() == 0
+
+
+def test_patterns_equal_plain_expressions_and_take_long_runs():
+    rng = random.Random(12)
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    for _ in range(20_000):
+        text = "".join(rng.choices("a1.@_-é 2", k=rng.randrange(30)))
+        found = pattern_spans(text)
+        assert [s[1:] for s in found if s[0] == 0] == [m.span() for m in email.finditer(text)], text
+        valid = [m.span() for m in ip.finditer(text) if all(int(x) <= 255 for x in m[0].split("."))]
+        assert [s[1:] for s in found if s[0] == 1] == valid, text
+    begin = time.monotonic()
+    for run in ("7" * 10**6, "a" * 10**6 + " x@y", "1." * 10**5, "a@" * 10**5):
+        pattern_spans(run)
+    assert time.monotonic() - begin < 20
