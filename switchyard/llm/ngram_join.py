@@ -36,10 +36,11 @@ TOKEN_BITS = 51
 SLOT_BITS = 24
 _TOKEN = np.uint64((1 << (TOKEN_BITS + 1)) - 1)
 LEAST_BUCKETS = 64
+SLICE_BYTES = 1 << 20
 BUCKET_MEMBERS = 500_000  # 8 MB of n-grams and keys
-PREFIX_MEMBERS = 1_000_000
+PREFIX_MEMBERS = 300_000
 BLOCK_SETS = 2_000
-BLOCK_MEMBERS = 2_000_000
+BLOCK_MEMBERS = 1_000_000
 PAIRS_AT_ONCE = 1 << 19
 
 
@@ -82,7 +83,7 @@ def _set_table(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in slices(batch["text"]):
+            for texts in slices(batch["text"], SLICE_BYTES):
                 offsets, members = ngram_sets(texts, size)
                 ids = batch["doc_id"].slice(texts.first, len(texts))
                 text_key = batch["text_key"].slice(texts.first, len(texts))
@@ -108,18 +109,16 @@ def _common_slots(docs: DataFrame, size: int) -> np.ndarray:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SLOT_BITS, dtype=np.int32)
+        counts = np.zeros(1 << SLOT_BITS, dtype=np.uint16)
         seen: set[int] = set()
         for batch in batches:
-            for texts in slices(batch["text"]):
+            for texts in slices(batch["text"], SLICE_BYTES):
                 offsets, members = ngram_sets(texts, size)
                 keys = set_keys(offsets, members)
                 fresh = np.array([not (k in seen or seen.add(k)) for k in keys.tolist()])
                 slot = (members[np.repeat(fresh, np.diff(offsets))] >> np.uint64(TOKEN_BITS - SLOT_BITS)).astype(np.int64)
-                counts += np.bincount(slot, minlength=1 << SLOT_BITS).astype(np.int32) if len(slot) > 1 << 20 else 0
-                if len(slot) <= 1 << 20:
-                    at, n = np.unique(slot, return_counts=True)
-                    counts[at] += n.astype(np.int32)
+                at, n = np.unique(slot, return_counts=True)
+                counts[at] = np.minimum(counts[at] + n, 65535)
         mean = counts.mean()
         high = np.flatnonzero(counts > 4 + mean + 6 * np.sqrt(mean))
         block = high >> 15
@@ -176,7 +175,7 @@ def _prefixes(docs: DataFrame, size: int, percent: int, common, buckets: int) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, parts, total = set(), [], 0
         for batch in batches:
-            for texts in slices(batch["text"]):
+            for texts in slices(batch["text"], SLICE_BYTES):
                 offsets, members = ngram_sets(texts, size, common.value)
                 keys = set_keys(offsets, members)
                 fresh = np.array([not (k in seen or seen.add(k)) for k in keys.tolist()]) & (np.diff(offsets) > 0)
@@ -457,7 +456,7 @@ def _exact_links(clusters: DataFrame, docs: DataFrame, size: int, percent: int)
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for texts in slices(batch["text"]):
+            for texts in slices(batch["text"], SLICE_BYTES):
                 keys = set_keys(*ngram_sets(texts, size))
                 marked = wanted.value[(keys.view(np.uint64) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
                 fresh = pa.array([m and not (k in seen or seen.add(k)) for m, k in zip(marked.tolist(), keys.tolist(), strict=True)])
