@@ -22,3 +22,12 @@ def written(df: DataFrame, job: str) -> DataFrame:
     path = run_dir(spark, job)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def send_fewer_rows(spark: SparkSession, rows: int = 1_000) -> None:
+    """Let tasks hand ``rows`` rows at a time to Python, unless the session has a
+    number of its own. Ten thousand texts, Spark's default, take much memory
+    in both processes at once."""
+    name, default = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000"
+    if spark.conf.get(name, default) == default:
+        spark.conf.set(name, str(rows))
