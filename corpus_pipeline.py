@@ -17,7 +17,7 @@ from switchyard.llm.ngram_join import without_near_duplicates
 from switchyard.llm.personal_data import personal_data
 from switchyard.llm.quality_classifier import fit, quality
 from switchyard.llm.queries import LEAST_QUALITY, vocabulary
-from switchyard.llm.tables import read, written
+from switchyard.llm.tables import read, send_fewer_rows, written
 
 
 def _like_documents(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -29,6 +29,7 @@ def _like_documents(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the compression classifier rejects; empty ones go too."""
+    send_fewer_rows(spark)
     model = fit(docs, read(spark, sf_dir, "labels"))
     return docs.where(F.length("text") > 0).where(quality(F.col("text"), model) >= LEAST_QUALITY)
 
@@ -36,21 +37,25 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, that with the smallest
     doc_id, and one of repeated rows. Documents without an id are judged too."""
+    send_fewer_rows(spark)
     return without_near_duplicates(docs).select(*docs.columns)
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of the benchmark out of the texts."""
+    send_fewer_rows(spark)
     return _like_documents(remove_passages(docs, read(spark, sf_dir, "benchmark")), docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put its kind in the place of each piece of personal data."""
+    send_fewer_rows(spark)
     return _like_documents(personal_data(docs, mask=True), docs.columns)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts; each row has doc_id, ids and the decoded text."""
+    send_fewer_rows(spark)
     return encode_decode(docs, vocabulary())
 
 
