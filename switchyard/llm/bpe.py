@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame
 
 from switchyard.llm.words import mix, range_keys, slices
 
-PART_BYTES = 3 << 20
-PIECE_CHARS = 1 << 19
+PART_BYTES = 1 << 20
+PIECE_CHARS = 1 << 18
 KNOWN_WORDS = 300_000  # of earlier parts, about 10 MB
 END = "</w>"
 SPACE, LETTER, OTHER, SINGLE = range(4)

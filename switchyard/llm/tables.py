@@ -24,7 +24,7 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def send_fewer_rows(spark: SparkSession, rows: int = 1_000) -> None:
+def send_fewer_rows(spark: SparkSession, rows: int = 500) -> None:
     """Let tasks hand ``rows`` rows at a time to Python, unless the session has a
     number of its own. Ten thousand texts, Spark's default, take much memory
     in both processes at once."""
