@@ -10,10 +10,11 @@ from switchyard.llm.repeats import remove_repeats
 
 def plain(rows, window):
     first, split = {}, {}
-    for doc, text in sorted(set(rows), key=lambda r: r[0]):
+    for doc, text in set(rows):
         words = split[doc, text] = (text or "").encode().split()
         for i in range(len(words) - window + 1):
-            first.setdefault(tuple(words[i : i + window]), (doc, i))
+            run = tuple(words[i : i + window])
+            first[run] = min(first.get(run, (doc, i)), (doc, i))
     out = []
     for doc, text in rows:
         words = split[doc, text]
@@ -39,7 +40,8 @@ def test_removal_equals_a_plain_search(spark, monkeypatch, window, seed, rows_pe
         texts.append("\n".join(words))
     order = list(range(len(texts)))
     rnd.shuffle(order)
-    rows = [(order[i], t) for i, t in enumerate(texts)] + [(order[9], texts[9])]  # one row twice
+    rows = [(order[i] // 2, t) for i, t in enumerate(texts)]  # two texts under each id
+    rows.append(rows[9])  # one row twice
     docs = spark.createDataFrame([(i, t, [1]) for i, t in rows], "doc_id long, text string, starts array<int>").repartition(4)
     assert sorted(map(tuple, remove_repeats(docs, window, seed).collect())) == plain(rows, window)
 
