@@ -6,6 +6,7 @@ such line and as many bytes as it declares. The converter gives each capture
 what WARC asks for and ARC lacks: a record identifier, an ISO timestamp, a
 type and digests. Of captures with the same payload the earliest is a
 response; later ones become revisits that refer to it and hold no payload.
+Repeated captures are records of their own: all but one are revisits.
 """
 
 from __future__ import annotations
@@ -70,7 +71,7 @@ def parse_arc(data: bytes) -> Iterator[dict[str, str | bytes]]:
             if fields[0].startswith("filedesc:"):
                 continue
         found = {_FIELDS[n]: v for n, v in zip(names, fields, strict=True) if n in _FIELDS}
-        yield found | {"block": data[start:stop]}
+        yield found | {"block": data[start:stop], "offset": end + 1}
 
 
 def _batched(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -91,25 +92,27 @@ def _files(spark: SparkSession, folder: str, parse, kind: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for data in batch["content"]:
-                yield from _batched(parse(data.as_py()), schema)
+            for path, data in zip(batch["path"], batch["content"], strict=True):
+                yield from _batched(parse(data.as_py(), path.as_py()), schema)
 
-    return spark.read.format("binaryFile").load(folder).select("content").mapInArrow(run, kind)
+    return spark.read.format("binaryFile").load(folder).select("path", "content").mapInArrow(run, kind)
 
 
 def read_arc(spark: SparkSession, folder: str) -> DataFrame:
     """All captures of the ARC files in ``folder``, plain or gzipped.
 
-    The date is in ISO form. ``record_id`` is derived from address, date and
-    content, so converting a file again gives the same identifiers.
+    The date is in ISO form. ``record_id`` is derived from the place in the
+    archives, the address and the date, so it is unique, and converting a file
+    again gives the same identifiers.
     """
 
-    def parse(data: bytes) -> Iterator[dict]:
+    def parse(data: bytes, path: str) -> Iterator[dict]:
         for found in parse_arc(data):
             http, payload = _split_http(found.pop("block"))
+            place = f"{path}:{found.pop('offset')}"
             d, digest = found["date"].ljust(14, "0"), sha1_digest(payload)
             date = f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z"
-            name = uuid.uuid5(uuid.NAMESPACE_URL, f"{found['uri']} {date} {digest} {http!r}")
+            name = uuid.uuid5(uuid.NAMESPACE_URL, f"{place} {found['uri']} {date}")
             yield {**found, "date": date, "http": http, "payload": payload, "digest": digest, "record_id": f"<urn:uuid:{name}>"}
 
     return _files(spark, folder, parse, _CAPTURE)
@@ -180,4 +183,13 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     ``digest`` is that of the full payload, also for revisits, whose own
     ``payload`` is empty; ``refers_to`` is the record that holds it.
     """
-    return _files(spark, folder, parse_warc, _RECORD)
+    return _files(spark, folder, lambda data, _: parse_warc(data), _RECORD)
+
+
+def with_response(records: DataFrame, column: str) -> DataFrame:
+    """Add ``response``: for revisits, ``column`` of the record that holds the
+    payload; null for all others, and where that record is not among them."""
+    # Records that refer to nothing meet themselves, so no key holds them all.
+    held = records.where(F.col("refers_to").isNull()).select(F.col("record_id").alias("held_by"), F.col(column).alias("response"))
+    joined = records.withColumn("held_by", F.coalesce("refers_to", "record_id")).join(held, "held_by", "left")
+    return joined.withColumn("response", F.when(F.col("refers_to").isNotNull(), F.col("response"))).drop("held_by")

@@ -4,7 +4,7 @@ import gzip
 
 import pytest
 
-from switchyard.llm.arc import convert, parse_arc, read_arc, read_warc, sha1_digest
+from switchyard.llm.arc import convert, parse_arc, read_arc, read_warc, sha1_digest, with_response
 
 V1 = "URL IP-address Archive-date Content-type Archive-length"
 V2 = "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length"
@@ -39,6 +39,24 @@ def test_round_trip(spark, tmp_path):
     assert found["http://b"].digest == sha1_digest(b"same") and found["http://b"].date == "2001-02-03T04:05:06Z"
 
 
+def test_repeated_captures_are_records_of_their_own(spark, tmp_path):
+    (tmp_path / "arc").mkdir()
+    capture = (b"http://a", b"20010101000000", b"HTTP/1.0 200 OK\r\n\r\nsame")
+    later = (b"http://b", b"20020101000000", b"HTTP/1.0 200 OK\r\n\r\nsame")
+    (tmp_path / "arc/1.arc").write_bytes(archive(1, [capture, capture, later]))
+    (tmp_path / "arc/2.arc").write_bytes(archive(2, [later, capture]))
+    convert(spark, str(tmp_path / "arc"), str(tmp_path / "warc"))
+    found = with_response(read_warc(spark, str(tmp_path / "warc")), "uri").collect()
+    assert len({r.record_id for r in found}) == 5
+    assert sorted((r.uri, r.type, r.response or "") for r in found) == [
+        ("http://a", "response", ""),
+        ("http://a", "revisit", "http://a"),
+        ("http://a", "revisit", "http://a"),
+        ("http://b", "revisit", "http://a"),
+        ("http://b", "revisit", "http://a"),
+    ]
+
+
 def test_broken_files_are_refused():
     whole = archive(1, [(b"http://b", b"20010203040506", b"0123456789")])
     with pytest.raises(ValueError, match="ends early"):
