@@ -7,8 +7,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from switchyard.operators.versions import latest_version
-from switchyard.plans.warehouse import VERSION_ARRIVAL, with_agent
+from switchyard.operators.versions import latest_version, version_order
+from switchyard.plans.warehouse import VERSION_ARRIVAL, winners, with_agent
 from switchyard.sources.feeds import FEEDS
 
 
@@ -124,3 +124,105 @@ def reason_adjusted_scorecard(fact: DataFrame, org_lines: DataFrame) -> DataFram
         )
     )
     return with_agent(agents, org_lines).select("agent_num", "agent_name", "manager_id", *[c for c in agents.columns if c != "agent_num"])
+
+
+def agent_occupancy(fact: DataFrame, org_lines: DataFrame) -> DataFrame:
+    """How much of an agent's day, from first start to last end, went into calls.
+
+    Seconds with several calls in progress, as under a shared login, count once
+    in ``busy_sec``; the rest of them is ``parallel_sec``. Calls without a
+    positive duration are left out.
+
+    Calls are added up by start first, so an agent's day has at most as many
+    rows as seconds. In order of starts, each row adds what reaches beyond the
+    latest end so far, or leaves an idle stretch before it.
+    """
+    day = ["call_date", "agent_num"]
+    time = F.hour("start_ts") * 3600 + F.minute("start_ts") * 60 + F.second("start_ts")
+    starts = (
+        fact.where("duration_sec > 0")
+        .groupBy(*day, "start_ts")
+        .agg(F.max("duration_sec").alias("longest"), F.sum("duration_sec").alias("seconds"))
+        .withColumn("start", F.datediff("start_ts", "call_date").cast("long") * 86400 + time)
+        .withColumn("end", F.col("start") + F.col("longest"))
+    )
+    earlier = Window.partitionBy(*day).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    agents = (
+        starts.withColumn("reached", F.coalesce(F.max("end").over(earlier), "start"))
+        .groupBy(*day)
+        .agg(
+            F.min("start_ts").alias("first_start"),
+            (F.max("end") - F.min("start")).alias("span"),
+            F.sum(F.greatest(F.col("end") - F.greatest("start", "reached"), F.lit(0))).alias("busy_sec"),
+            F.sum("seconds").alias("seconds"),
+            F.max(F.greatest(F.col("start") - F.col("reached"), F.lit(0))).alias("longest_idle_sec"),
+        )
+    )
+    return with_agent(agents, org_lines).select(
+        *day,
+        "agent_name",
+        "manager_id",
+        "first_start",
+        F.expr("first_start + make_dt_interval(0, 0, 0, CAST(span AS DECIMAL(18, 6)))").alias("last_end"),
+        "busy_sec",
+        (F.col("seconds") - F.col("busy_sec")).alias("parallel_sec"),
+        (F.col("busy_sec") / F.col("span")).alias("occupancy"),
+        "longest_idle_sec",
+    )
+
+
+def feed_dropout_impact(competing: DataFrame) -> DataFrame:
+    """What the fact would lose or change without each of the feeds.
+
+    A call's best version per feed is all that the fact with or without a feed
+    can choose from, so every feed is judged in one pass over the lines. There
+    is a row for each feed, also for one without lines.
+    """
+    values = F.struct("agent_num", "call_date", "start_ts", "duration_sec", "reason", "resolved_flag")
+    version = F.struct("load_ts", *VERSION_ARRIVAL, values.alias("call"))
+    names = [name for name, _, _ in FEEDS]
+    best = competing.groupBy("call_ref").agg(*[F.max(F.when(F.col("source_system") == name, version)).alias(name) for name in names])
+    chosen = F.greatest(*names)["call"]
+
+    def impact(feed: str):
+        rest = F.greatest(*[name for name in names if name != feed])["call"]
+        lost, same = rest.isNull(), rest.eqNullSafe(chosen)
+        seconds = [F.coalesce(F.sum(call["duration_sec"]), F.lit(0)) for call in (rest, chosen)]
+        return F.struct(
+            F.lit(feed).alias("feed"),
+            F.count_if(lost).alias("calls_lost"),
+            F.count_if(~lost & ~same).alias("calls_changed"),
+            F.count_if(same).alias("calls_unchanged"),
+            (seconds[0] - seconds[1]).alias("handle_time_change_sec"),
+        )
+
+    return best.agg(F.array(*[impact(name) for name in names]).alias("feeds")).select(F.inline("feeds"))
+
+
+def hidden_duplicate_calls(competing: DataFrame) -> DataFrame:
+    """Calls that the fact counts again under another spelling of their reference.
+
+    References are the same call if they differ only in spaces, tabs and line
+    breaks around them and in the case of ASCII letters. The best version of
+    all spellings is the call to keep; every other one gives a row.
+    """
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    plain = F.translate(F.btrim("call_ref", F.lit(" \t\r\n")), letters.upper(), letters)
+    best_first = Window.partitionBy("plain").orderBy(*version_order("load_ts", VERSION_ARRIVAL, "last"), "call_ref")
+    compared = ["agent_num", "call_date", "start_ts", "duration_sec"]
+    return (
+        winners(competing)
+        .withColumn("plain", plain)
+        .withColumn("kept", F.first(F.struct("call_ref", F.struct(*compared).alias("call"))).over(best_first))
+        .withColumn("place", F.row_number().over(best_first))
+        .where("place > 1")
+        .select(
+            "call_ref",
+            F.col("kept.call_ref").alias("kept_call_ref"),
+            "call_date",
+            "agent_num",
+            "duration_sec",
+            F.col("source_system").alias("winning_source"),
+            (F.struct(*compared) == F.col("kept.call")).alias("values_agree"),
+        )
+    )

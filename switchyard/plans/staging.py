@@ -61,13 +61,14 @@ def run_time(run_ts: datetime | None) -> Column:
     return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, *, keep: Sequence[str] = ()) -> DataFrame:
     """Add typed columns, ``stage_failure`` and ``reject_reason`` to feed lines.
 
     ``lines`` holds the raw feed columns plus ``source_system`` and
     ``source_order``. The trimmed reason is ``reason_clean``, because column
     names are case-insensitive and ``Reason`` keeps the raw text. ``stage_failure`` is the first failed check other than
-    the agent ID; ``reject_reason`` is the first failed check of all.
+    the agent ID; ``reject_reason`` is the first failed check of all. Columns
+    named in ``keep`` are carried along.
     """
     resolved = strict_int("Resolved")
     parsed = lines.select(
@@ -81,6 +82,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         trimmed_or_null("Reason").alias("reason_clean"),
         (resolved != 0).alias("resolved_flag"),
         strict_timestamp_ntz("LoadTimestamp").alias("load_ts"),
+        *keep,
     )
     stage_failure = (
         F.when(F.col("duration_sec").isNull(), F.lit(BAD_DURATION))
@@ -124,9 +126,10 @@ def stage_raw(parsed: DataFrame, run_ts: datetime | None = None, *, keep: Sequen
     )
 
 
-def competing_lines(parsed: DataFrame) -> DataFrame:
+def competing_lines(parsed: DataFrame, *, keep: Sequence[str] = ()) -> DataFrame:
     """Every parsed line under staging names, with ``is_valid`` marking the
-    lines that pass every check (the versions that compete for the fact)."""
+    lines that pass every check (the versions that compete for the fact).
+    Columns named in ``keep`` are carried along."""
     return parsed.select(
         F.col("CallRef").alias("call_ref"),
         "agent_num",
@@ -140,6 +143,7 @@ def competing_lines(parsed: DataFrame) -> DataFrame:
         "source_order",
         F.col("ExportRow").alias("export_row"),
         F.col("reject_reason").isNull().alias("is_valid"),
+        *keep,
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from switchyard.plans import checks, history, quality, reports, reviews, staging, warehouse
+from switchyard.plans import checks, forecast, history, quality, reports, reviews, staging, warehouse
 from switchyard.plans.tables import WarehouseTables
 from switchyard.plans.views import UNMAPPED_VIEW
 from switchyard.session import run_dir
@@ -551,6 +551,28 @@ def reason_adjusted_scorecard(spark: SparkSession, source_dir: str) -> DataFrame
     return reviews.reason_adjusted_scorecard(t.fact, t.org_lines)
 
 
+def agent_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Time on calls, idle stretches and overlapping calls, per agent and day."""
+    t = _tables(spark, source_dir)
+    return reviews.agent_occupancy(t.fact, t.org_lines)
+
+
+def feed_dropout_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the fact would lose or change if one feed were missing."""
+    return reviews.feed_dropout_impact(_tables(spark, source_dir).competing)
+
+
+def hidden_duplicate_calls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calls counted again under another spelling of their reference."""
+    return reviews.hidden_duplicate_calls(_tables(spark, source_dir).competing)
+
+
+def volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected calls per team for the coming week, and for the past one to compare."""
+    t = _tables(spark, source_dir)
+    return forecast.volume_forecast(t.fact, t.org_lines)
+
+
 # Runs that write
 
 
@@ -625,6 +647,19 @@ def incremental_nightly_merge(spark: SparkSession, source_dir: str) -> DataFrame
     return store.fact()
 
 
+def quarantine_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load a new fact store, then repair its quarantined lines and merge them;
+    returns the calls that a repaired line wins."""
+    from switchyard.plans.incremental import FactStore
+    from switchyard.plans.replay import replay_quarantine
+    from switchyard.sources.sinks import stash
+
+    root = run_dir(spark, "quarantine_replay")
+    store = FactStore(spark, f"{root}/state")
+    store.merge(stash(staging.parsed_lines(read_sources(spark, source_dir)), f"{root}/parsed"), "exports")
+    return replay_quarantine(store, "replay", f"{root}/replay")
+
+
 def report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the exports night by night as above and bring the stored reports up
     to date after each merge; returns the stored agent scorecard."""
