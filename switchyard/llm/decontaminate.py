@@ -25,7 +25,7 @@ from switchyard.llm.words import ALPHANUMERIC, Texts, slices, words
 WINDOW = 10
 SAMPLE_EVERY = 8
 SHARD_BYTES = 8 << 20
-BENCHMARK_BYTES = 16 << 20
+BENCHMARK_BYTES = 8 << 20
 
 
 class WaveletTree:
@@ -114,20 +114,28 @@ class Windows:
     def __init__(self, items: list[tuple[str, str]], size: int):
         self.items = np.array(sorted({item for item, _ in items}), dtype=object)
         place = {item: i for i, item in enumerate(self.items)}
-        rows: dict[tuple[int, ...], set[int]] = {}
-        texts = pa.array([text for _, text in items], pa.string())
-        found = [(part.first, words(part, ALPHANUMERIC, lower=True)) for part in slices(texts)]
-        self.keys = np.unique(np.concatenate([f.key for _, f in found])) if found else np.zeros(0, dtype=np.uint64)
-        for first, part in found:
-            symbols = (np.searchsorted(self.keys, part.key) + 1).tolist()
-            for i, (a, b) in enumerate(zip(part.offsets[:-1], part.offsets[1:], strict=True)):
-                for at in range(a, max(b - size, a) + 1 if b > a else a):
-                    rows.setdefault(tuple(symbols[at : min(at + size, b)]), set()).add(place[items[first + i][0]])
-        self.lengths = np.array([len(x) for x in rows], dtype=np.int64)
-        self.patterns = np.array([x + (0,) * (size - len(x)) for x in rows], dtype=np.int64).reshape(-1, size)
-        owners = [sorted(x) for x in rows.values()]
-        self.owned = np.append(0, np.cumsum([len(x) for x in owners])).astype(np.int64)
-        self.owner = np.array([i for x in owners for i in x], dtype=np.int64)
+        found = [(part.key, np.diff(part.offsets)) for part in (words(x, ALPHANUMERIC, lower=True) for x in slices(pa.array([text for _, text in items], pa.string())))]
+        key = np.concatenate([k for k, _ in found]) if found else np.zeros(0, dtype=np.uint64)
+        total = np.concatenate([n for _, n in found]) if found else np.zeros(0, dtype=np.int64)
+        self.keys = np.unique(key)
+        symbol = np.append(np.searchsorted(self.keys, key) + 1, np.zeros(size)).astype(np.int32)
+        # Every window as a row, zeros after the end of a short item.
+        count = np.where(total > 0, np.maximum(total - size, 0) + 1, 0)
+        item = np.repeat(np.arange(len(total)), count)
+        at = np.arange(len(item)) + np.repeat(np.cumsum(total) - total - np.cumsum(count) + count, count)
+        lengths = np.minimum(total, size)[item]
+        rows = np.lib.stride_tricks.sliding_window_view(symbol, size)[at]
+        rows[np.arange(size) >= lengths[:, None]] = 0
+        # Equal windows become one pattern.
+        order = np.lexsort(rows.T)
+        new = np.arange(len(order)) == 0
+        for column in rows.T:
+            new[1:] |= np.diff(column[order]) != 0
+        self.patterns, self.lengths = rows[order[new]], lengths[order[new]]
+        owner = np.array([place[name] for name, _ in items], dtype=np.int64)[item[order]]
+        pairs = np.unique((np.cumsum(new) - 1) * max(len(self.items), 1) + owner)
+        self.owner = pairs % max(len(self.items), 1)
+        self.owned = np.searchsorted(pairs, np.arange(len(self.patterns) + 1) * max(len(self.items), 1))
 
     def symbols(self, key: np.ndarray) -> np.ndarray:
         """Numbers of the words that some item has; 0 for all others."""
