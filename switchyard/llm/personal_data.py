@@ -108,7 +108,7 @@ def _own_features(word: str) -> tuple[tuple[str, ...], str]:
     digits, letters = sum(c.isdigit() for c in core), sum(c.isalpha() for c in core)
     if not digits and "@" not in core:
         return ("plain",), coarse
-    found = [f"shape {_shape(core)[:12]}", f"digits {np.searchsorted([1, 2, 4, 5, 8, 13, 20], digits, side='right')}", f"coarse {coarse}"]
+    found = [f"shape {_shape(core)}", f"digits {np.searchsorted([1, 2, 4, 5, 8, 13, 20], digits, side='right')}", f"coarse {coarse}"]
     if digits and letters and len(core) >= 16 and core.isalnum():
         found.append("long mix")
     if core.count(".") == 3 and digits + 3 == len(core):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 DICTIONARY_BYTES = 40 << 10
 DICTIONARY_TEXTS = 2_000
 CALIBRATION_TEXTS = 4_000
-LONGEST_SAMPLE = 20_000
+LONGEST_EXAMPLE = 5_000
 LEVEL = 1
 RIDGE = 0.05
 
@@ -88,35 +88,39 @@ def _fit_weights(features: np.ndarray, good: np.ndarray) -> np.ndarray:
 def fit(docs: DataFrame, labels: DataFrame, learnable: Column | None = None) -> QualityModel:
     """Fit on a bounded sample of ``labels(doc_id, quality)``.
 
-    At most ``DICTIONARY_TEXTS`` texts of each label fill the dictionaries and
-    ``CALIBRATION_TEXTS`` others, in their natural mix, fix the curve; texts
-    over ``LONGEST_SAMPLE`` characters are not sampled. ``learnable`` is a
-    condition on ``doc_id`` that sampled rows meet. Null labels are ignored.
+    At most ``DICTIONARY_TEXTS`` texts of each label fill the dictionaries. A
+    text over ``LONGEST_EXAMPLE`` characters gives a stretch of that length, from
+    a place that a hash picks. With too few texts to choose dictionary contents
+    from, the texts themselves are the dictionary. ``CALIBRATION_TEXTS`` others,
+    whole and in their natural mix, fix the curve; they stay on the executors.
+    ``learnable`` is a condition on ``doc_id`` that sampled rows meet. Null
+    labels are ignored.
     Without any usable label every text scores one half.
     """
     rank = F.xxhash64("doc_id", F.lit("quality"))
     usable = labels.where(F.col("quality").isin(0, 1) & (F.lit(True) if learnable is None else learnable))
     usable = usable.select("doc_id", "quality", rank.alias("rank")).distinct()
     odd = F.pmod("rank", F.lit(2)) == 1
-    sample = usable.where(~odd).orderBy("rank").limit(CALIBRATION_TEXTS).withColumn("use", F.lit("curve"))
-    for label in (0, 1):
-        part = usable.where(odd & (F.col("quality") == label)).orderBy("rank").limit(DICTIONARY_TEXTS)
-        sample = sample.union(part.withColumn("use", F.lit("dictionary")))
-    rows = (
-        docs.select("doc_id", "text")
-        .where(F.length("text").between(1, LONGEST_SAMPLE))
-        .join(F.broadcast(sample), "doc_id")
-        .orderBy("rank", "text")
-        .limit(CALIBRATION_TEXTS + 2 * DICTIONARY_TEXTS)
-        .select("text", "quality", "use")
-        .collect()
-    )
-    chosen = lambda use, label=None: [r.text.encode() for r in rows if r.use == use and label in (None, r.quality)]
-    good, bad = _dictionary(chosen("dictionary", 1)), _dictionary(chosen("dictionary", 0))
-    curve = [r.quality for r in rows if r.use == "curve"]
+    texts = docs.select("doc_id", "text").where(F.length("text") > 0)
+
+    def sampled(sample: DataFrame, value: Column, most: int) -> list:
+        rows = texts.join(F.broadcast(sample), "doc_id").orderBy("rank", "text").limit(most)
+        return rows.select(value.alias("value"), "quality").collect()
+
+    start = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - LONGEST_EXAMPLE, F.lit(0)) + 1)
+    stretch = F.substring("text", start.cast("int"), F.lit(LONGEST_EXAMPLE))
+    good, bad = (usable.where(odd & (F.col("quality") == label)).orderBy("rank").limit(DICTIONARY_TEXTS) for label in (1, 0))
+    examples = sampled(good.union(bad), stretch, 2 * DICTIONARY_TEXTS)
+    good, bad = (_dictionary([r.value.encode() for r in examples if r.quality == label]) for label in (1, 0))
+
+    @F.pandas_udf("array<double>")
+    def features(part: pd.Series) -> pd.Series:
+        return pd.Series(list(_features([x.encode() for x in part], good, bad)), dtype=object)
+
+    curve = sampled(usable.where(~odd).orderBy("rank").limit(CALIBRATION_TEXTS), features("text"), CALIBRATION_TEXTS)
     if not curve:
         return QualityModel(good, bad, (0.0,) * 10)
-    weights = _fit_weights(_features(chosen("curve"), good, bad), np.array(curve, dtype=float))
+    weights = _fit_weights(np.array([r.value for r in curve]), np.array([r.quality for r in curve], dtype=float))
     return QualityModel(good, bad, tuple(weights.tolist()))
 
 
