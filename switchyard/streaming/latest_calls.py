@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.storagelevel import StorageLevel
 
 from switchyard.plans.incremental import FactStore
 from switchyard.plans.staging import parse_lines
@@ -32,6 +33,10 @@ FEED_STREAM_SCHEMA = StructType(
     [*[StructField(c, StringType()) for c in FEED_TEXT_COLUMNS], StructField("ExportRow", LongType())]
 )
 
+# New files of a feed that one micro-batch takes, in bytes. Each merge looks at
+# the stored fact, so many small files are merged together.
+BATCH_BYTES = 1 << 30
+
 
 def stream_path(path: str) -> str:
     """A path a file stream can watch: a folder as is, and a single
@@ -42,12 +47,13 @@ def stream_path(path: str) -> str:
     return trimmed
 
 
-def feed_streams(spark: SparkSession, feed_paths: Mapping[str, str], max_files_per_trigger: int) -> DataFrame:
+def feed_streams(spark: SparkSession, feed_paths: Mapping[str, str], max_files_per_trigger: int | None = None) -> DataFrame:
     """The union of the feed streams, tagged with feed name and position."""
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
     order = {name: position for name, _, position in FEEDS}
     streams = [
         spark.readStream.schema(FEED_STREAM_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option(*limit)
         .parquet(stream_path(path))
         .withColumn("source_system", F.lit(name))
         .withColumn("source_order", F.lit(order[name]))
@@ -63,7 +69,7 @@ def start_latest_calls(
     *,
     available_now: bool = True,
     processing_time: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     run_ts: datetime | None = None,
 ) -> StreamingQuery:
     """Start the stream; returns the running query.
@@ -71,15 +77,16 @@ def start_latest_calls(
     ``feed_paths`` maps feed names (``north_east``, ``west_south``,
     ``enterprise``, ``qa_corrections``) to their export folders. With
     ``available_now`` the query processes what has arrived and stops;
-    otherwise it polls every ``processing_time``. The fact is readable at
-    any time with ``FactStore(spark, state_dir).fact()``.
+    otherwise it polls every ``processing_time``. A micro-batch takes up to
+    ``BATCH_BYTES`` of new files from each feed, or ``max_files_per_trigger``
+    files if given. The fact is readable at any time with ``FactStore(spark, state_dir).fact()``.
     """
     store = FactStore(spark, state_dir)
 
     def merge_micro_batch(batch: DataFrame, batch_id: int) -> None:
-        # A micro-batch is bounded by maxFilesPerTrigger; it is parsed once and
-        # kept for the staging, quarantine and upsert writes of its merge.
-        parsed = parse_lines(batch).persist()
+        # A micro-batch is bounded; it is parsed once and kept on disk for the
+        # staging, quarantine and upsert writes of its merge.
+        parsed = parse_lines(batch).persist(StorageLevel.DISK_ONLY)
         try:
             store.merge(parsed, f"stream-{batch_id:010d}", run_ts)
         finally:
