@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from switchyard.plans import reports
 from switchyard.plans.incremental import FactStore
+from switchyard.sources.sinks import stash
 
 # Days whose rolling handle time a day's calls are part of: itself and six more.
 ROLLING_DAYS = 7
@@ -25,7 +26,8 @@ class ReportStore:
     """Agent scorecard, team rollup, rolling handle time and unmapped volume.
 
     Layout under ``root``: a folder for each report with one sub-folder for
-    each refresh, and ``days``: which refresh holds a report's day.
+    each refresh, ``days``: which refresh holds a report's day, and ``calls``:
+    what the reports of a refresh count.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -67,12 +69,15 @@ class ReportStore:
             for later in (day + timedelta(i) for i in range(ROLLING_DAYS)):
                 rolled[later] = max(at, rolled.get(later, at))
         needed = {day - timedelta(i) for day in rolled for i in range(ROLLING_DAYS)}
-        fact = store.fact(sorted(touched))
+        # The versions of a call are ranked once for all reports.
+        counted = store.fact(sorted(needed)).select("call_date", "agent_num", "duration_sec", "resolved_flag")
+        calls = stash(counted, f"{self.root}/calls/refresh={number}")
+        fact = calls.where(F.col("call_date").isin(list(touched)))
         fresh = {
             "agent_scorecard": (reports.agent_scorecard(fact, org_lines, managers), touched),
             "manager_rollup": (reports.manager_rollup(fact, org_lines, managers), touched),
             "unmapped_daily": (reports.unmapped_daily(fact, org_lines), touched),
-            "rolling_7day": (reports.rolling_7day(store.fact(sorted(needed))), rolled),
+            "rolling_7day": (reports.rolling_7day(calls), rolled),
         }
         written = []
         for report, (rows, days) in fresh.items():
