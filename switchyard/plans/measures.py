@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchyard.functions.calendar import calendar_columns
-from switchyard.functions.metrics import mean_of, rate_of
+from switchyard.functions.metrics import COPIES, distinct_count, mean_of, rate_of, with_copies
 from switchyard.operators.rolling import calendar_window_mean_dense, row_window_mean
 from switchyard.plans.warehouse import CALENDAR_PADDING_DAYS, FACT_COLUMNS, UNMAPPED, with_attributes
 
@@ -140,15 +140,16 @@ def _grouped(rows: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFr
     calls = F.sum("calls")
     unmapped = F.col(STATUS) == F.lit(UNMAPPED)
     unmapped_calls = F.sum(F.when(unmapped, F.col("calls")).otherwise(0))
+    references = distinct_count("call_ref") if COPIES in rows.columns else F.count_distinct("call_ref")
     # Built on demand: a fact without agent attributes has no status column.
     exprs = {
         "calls_handled": lambda: calls,
         "avg_handle_time_sec": _mean_duration,
         "resolution_rate": lambda: rate_of(F.sum("resolved_total"), calls),
         "active_agents": lambda: F.count_distinct("agent_num"),
-        "distinct_call_refs": lambda: F.count_distinct("call_ref"),
+        "distinct_call_refs": lambda: references,
         "rows_in_context": lambda: calls,
-        "dedup_integrity": lambda: F.when(calls == F.count_distinct("call_ref"), F.lit("PASS")).otherwise(F.lit(RECON_FAIL)),
+        "dedup_integrity": lambda: F.when(calls == references, F.lit("PASS")).otherwise(F.lit(RECON_FAIL)),
         "unmapped_call_count": lambda: unmapped_calls,
         "unmapped_agent_count": lambda: F.count_distinct(F.when(unmapped, F.col("agent_num"))),
         "unmapped_call_pct": lambda: rate_of(unmapped_calls, calls),
@@ -271,6 +272,8 @@ def evaluate(
     total = model.select(F.sum("calls") if "calls" in model.columns else F.count(F.lit(1))).scalar()
     # With no grain, every family is one row; a constant key joins them.
     by = shown or [SCOPE]
+    if "calls" not in model.columns and any(m in REFERENCE_MEASURES for m in measures):
+        model = with_copies(model, "call_ref")
     model = _as_totals(model).withColumn(SCOPE, F.lit(1))
 
     plain = [m for m in measures if MEASURES[m].family == "plain"]

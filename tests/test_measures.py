@@ -157,3 +157,18 @@ def test_totals_and_single_calls_give_the_same_measures(small):
     names = ["calls_handled", "avg_handle_time_sec", "resolution_rate", "active_agents", "dedup_integrity", "unmapped_call_count", "fact_row_count"]
     for by in ([], ["call_date"], ["manager_id", "iso_week"], ["reason", "manager_assignment_status"]):
         assert sorted(_measured(small, names, by), key=str) == sorted(map(tuple, evaluate(small.model, names, by).collect()), key=str)
+
+
+def test_references_are_counted_without_gathering_single_ones(spark, capsys):
+    from datetime import date
+
+    first, second = date(2026, 5, 4), date(2026, 5, 5)
+    rows = [("a", first), ("b", first), ("b", first), ("b", second), (None, second)]
+    fact = spark.createDataFrame(rows, "call_ref string, call_date date").selectExpr("*", "60 AS duration_sec", "true AS resolved_flag").repartition(3)
+    daily = evaluate(fact, ["rows_in_context", "distinct_call_refs", "dedup_integrity"], ["call_date"])
+    assert {r.call_date: (r.rows_in_context, r.distinct_call_refs) for r in daily.collect()} == {first: (3, 2), second: (2, 1)}
+    for counted in (daily,):
+        capsys.readouterr()
+        counted.explain()
+        groups = [line.split("keys=[")[1].split("]")[0] for line in capsys.readouterr().out.splitlines() if "Aggregate(keys=[" in line]
+        assert groups and not any(key.strip().startswith("call_ref#") for keys in groups for key in keys.split(","))
