@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchyard.functions.metrics import rate_of
+from switchyard.functions.metrics import distinct_count, rate_of, with_copies
 from switchyard.plans import reports
 from switchyard.plans.warehouse import MAPPED, VERSION_ARRIVAL
 
@@ -65,9 +65,9 @@ def enforce_gate(chosen: DataFrame) -> int:
 
 def dedup_integrity(fact: DataFrame) -> DataFrame:
     """One row: fact rows, distinct call references, and PASS or FAIL."""
-    return fact.agg(
+    return with_copies(fact, "call_ref").agg(
         F.count(F.lit(1)).alias("fact_row_count"),
-        F.count_distinct("call_ref").alias("distinct_call_refs"),
+        distinct_count("call_ref").alias("distinct_call_refs"),
     ).select(
         "fact_row_count",
         "distinct_call_refs",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from switchyard import queries
 from switchyard.plans.measures import evaluate, evaluate_fact, rolling_by_period
+from switchyard.plans.quality import dedup_integrity
 from switchyard.plans.tables import WarehouseTables
 
 
@@ -167,7 +168,10 @@ def test_references_are_counted_without_gathering_single_ones(spark, capsys):
     fact = spark.createDataFrame(rows, "call_ref string, call_date date").selectExpr("*", "60 AS duration_sec", "true AS resolved_flag").repartition(3)
     daily = evaluate(fact, ["rows_in_context", "distinct_call_refs", "dedup_integrity"], ["call_date"])
     assert {r.call_date: (r.rows_in_context, r.distinct_call_refs) for r in daily.collect()} == {first: (3, 2), second: (2, 1)}
-    for counted in (daily,):
+    whole = dedup_integrity(fact)
+    assert whole.first()[:2] == (5, 2)
+    assert dedup_integrity(fact.limit(0)).first()[:] == (0, 0, "PASS")
+    for counted in (daily, whole):
         capsys.readouterr()
         counted.explain()
         groups = [line.split("keys=[")[1].split("]")[0] for line in capsys.readouterr().out.splitlines() if "Aggregate(keys=[" in line]
