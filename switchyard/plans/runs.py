@@ -178,7 +178,7 @@ def warehouse_load(
         tables.run_ts = run_ts
     parsed = stash(tables.parsed, f"{work_dir}/parsed")
     fact = stash(
-        warehouse.build_fact(staging.competing_lines(parsed), tables.run_ts), f"{work_dir}/fact"
+        warehouse.build_fact(staging.candidates(parsed), tables.run_ts), f"{work_dir}/fact"
     )
     quality.enforce_gate(fact)
 

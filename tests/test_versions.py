@@ -200,3 +200,12 @@ def test_late_corrections_match_a_brute_force_scan(spark):
             )
     assert got == expected
     assert [(r["call_ref"], r["lag_days"], r["days_after_call"]) for r in got] == [("CL1", 3, 3)]
+
+
+def test_ranking_does_not_carry_the_name_of_the_feed(spark, capsys):
+    tables = WarehouseTables(sources(spark, {"north_east": [line("a")], "qa_corrections": [line("a", load="2026-05-22 09:47:13"), line("b", row=2)]}))
+    assert {r.winning_source for r in tables.fact.collect()} == {"qa_corrections"}
+    capsys.readouterr()
+    tables.fact.explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "source_system" not in plan
