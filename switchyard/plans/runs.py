@@ -111,7 +111,7 @@ def nightly_etl_run(
     if run_ts is not None:
         tables.run_ts = run_ts
     parsed = stash(tables.parsed, f"{work_dir}/parsed")
-    fact = warehouse.build_fact(staging.competing_lines(parsed), tables.run_ts, tie="first")
+    fact = warehouse.build_fact(staging.candidates(parsed), tables.run_ts, tie="first")
     enriched = stash(warehouse.with_agent(fact, tables.org_lines), f"{work_dir}/chosen")
     summary = quality.validation_summary(enriched)
     report = _report(sources, parsed, enriched, summary)
