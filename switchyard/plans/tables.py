@@ -87,5 +87,6 @@ class WarehouseTables:
         that read several tables: the feeds are parsed once."""
         other = WarehouseTables(self.sources, self.run_ts, self.tie)
         other.__dict__["parsed"] = stash(self.parsed, f"{folder}/parsed")
-        other.__dict__["fact"] = stash(other.fact, f"{folder}/fact")
+        fact = warehouse.build_fact(other.competing, other.run_ts, tie=other.tie)
+        other.__dict__["fact"] = stash(fact, f"{folder}/fact")
         return other
