@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from switchyard.operators.versions import latest_version, ordered_versions
 from switchyard.plans import staging
 from switchyard.plans.tables import WarehouseTables
+from switchyard.sources.sinks import stash
 
 LATE = "2026-05-22 09:47:13"
 
@@ -209,3 +210,10 @@ def test_ranking_does_not_carry_the_name_of_the_feed(spark, capsys):
     tables.fact.explain()
     plan = capsys.readouterr().out
     assert "Window" in plan and "source_system" not in plan
+
+
+def test_stashed_files_hold_few_rows(spark, tmp_path):
+    stashed = stash(spark.range(250_001).coalesce(1), str(tmp_path / "rows"))
+    files = stashed.groupBy("_metadata.file_name").count().collect()
+    assert sum(f["count"] for f in files) == 250_001
+    assert max(f["count"] for f in files) <= 100_000
