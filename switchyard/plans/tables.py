@@ -82,11 +82,17 @@ class WarehouseTables:
         other.__dict__["fact"] = fact
         return other
 
+    def with_parsed(self, folder: str) -> WarehouseTables:
+        """A copy whose parsed lines are written to ``folder``. Versions are then
+        ranked from small files, not from the feeds' own, which may be large."""
+        other = WarehouseTables(self.sources, self.run_ts, self.tie)
+        other.__dict__["parsed"] = stash(self.parsed, f"{folder}/parsed")
+        other.__dict__["fact"] = warehouse.build_fact(other.competing, other.run_ts, tie=other.tie)
+        return other
+
     def written(self, folder: str) -> WarehouseTables:
         """A copy whose parsed lines and fact are written to ``folder``, for jobs
         that read several tables: the feeds are parsed once."""
-        other = WarehouseTables(self.sources, self.run_ts, self.tie)
-        other.__dict__["parsed"] = stash(self.parsed, f"{folder}/parsed")
-        fact = warehouse.build_fact(other.competing, other.run_ts, tie=other.tie)
-        other.__dict__["fact"] = stash(fact, f"{folder}/fact")
+        other = self.with_parsed(folder)
+        other.__dict__["fact"] = stash(other.fact, f"{folder}/fact")
         return other

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from switchyard.operators.versions import latest_version, ordered_versions
 from switchyard.plans import staging
 from switchyard.plans.tables import WarehouseTables
+from switchyard.sources.feeds import FEEDS, MANAGER_TABLE, ORG_CHART_TABLE
 from switchyard.sources.sinks import stash
 
 LATE = "2026-05-22 09:47:13"
@@ -217,3 +218,15 @@ def test_stashed_files_hold_few_rows(spark, tmp_path):
     files = stashed.groupBy("_metadata.file_name").count().collect()
     assert sum(f["count"] for f in files) == 250_001
     assert max(f["count"] for f in files) <= 100_000
+
+
+def test_dedup_integrity_ranks_lines_from_stashed_files(spark, tmp_path):
+    from switchyard import queries
+
+    calls = sources(spark, {name: [line("a", row=1), line(name, row=2), line("bad", duration="", row=3)] for name, _, _ in FEEDS})
+    tables = {table: df for (_, table, _), (_, _, df) in zip(FEEDS, calls.feeds)}
+    for name, df in (tables | {ORG_CHART_TABLE: calls.org_chart, MANAGER_TABLE: calls.managers}).items():
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    checked = queries.dedup_integrity(spark, str(tmp_path))
+    assert checked.first()[:] == (5, 5, "PASS")
+    assert checked.inputFiles() and not any(str(tmp_path) in file for file in checked.inputFiles())
