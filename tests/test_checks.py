@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from builders import line, sources
 from pyspark.sql import functions as F
 
 from switchyard import queries
@@ -15,6 +16,8 @@ from switchyard.operators.constraints import (
 from switchyard.operators.reconcile import reconcile
 from switchyard.plans import checks
 from switchyard.plans.tables import WarehouseTables
+from switchyard.sources import sinks
+from switchyard.sources.feeds import FEEDS, MANAGER_TABLE, ORG_CHART_TABLE
 
 
 def test_clean_warehouse_passes_every_check(spark, sf001):
@@ -117,3 +120,17 @@ def test_tie_rules_differ_only_on_ties(spark, sf001):
     last = WarehouseTables(queries.read_sources(spark, sf001), tie="last").fact
     changed = first.drop("loaded_at").exceptAll(last.drop("loaded_at")).count()
     assert changed == sum(1 for r in diffs if r["values_differ"])
+
+
+def test_check_not_null_ranks_lines_from_small_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_STASHED_FILE", 3)
+    feeds = {name: [line(f"C{i}", agent=None if i == 9 else "A1001", row=i) for i in range(10)] for name, _, _ in FEEDS}
+    calls = sources(spark, feeds)
+    tables = {table: df for (_, table, _), (_, _, df) in zip(FEEDS, calls.feeds)}
+    for name, df in (tables | {ORG_CHART_TABLE: calls.org_chart, MANAGER_TABLE: calls.managers}).items():
+        df.coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    checked = queries.check_not_null(spark, str(tmp_path))
+    assert {(r.column_name, r.null_rows) for r in checked.collect() if r.null_rows} == {("agent_id_raw", 4)}
+    written = [file for file in checked.inputFiles() if "/parsed/" in file]
+    assert len(written) >= 16  # four feeds of ten lines each
+    assert all(spark.read.parquet(file).count() <= 3 for file in written)
